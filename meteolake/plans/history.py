@@ -263,3 +263,11 @@ def merge_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 __all__ = [n for n in dir() if n.endswith("_SQL") or not n.startswith("_")]
+
+ROUND_MEANS_SQL = _READINGS + """
+SELECT country, """ + ", ".join(
+    f"round_even(avg({m}) * 100, 0) / 100 + 0.0 AS {m}"
+    for m in ["temperature_c", "pm2_5_level", "pm10_level", "humidity_pct", "co_level", "no2_level", "o3_level"]
+) + """
+FROM r WHERE country IS NOT NULL AND country <> '' GROUP BY country
+"""

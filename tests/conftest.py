@@ -79,22 +79,27 @@ def canon(rows, digits=3):
     return sorted(rows, key=lambda r: _sort_key(tuple(_norm(v, digits) for v in r)))
 
 
-def _same(a, b, rel):
+def _same(a, b, rel, cents=False):
     if isinstance(a, float) and isinstance(b, float):
         if math.isnan(a) or math.isnan(b):
             return math.isnan(a) and math.isnan(b)
+        if cents:
+            # Means rounded to two places: summation order may flip a tie.
+            return abs(a - b) <= 0.0100001
         return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
     if hasattr(a, "tzinfo") and hasattr(b, "tzinfo"):
         return _norm(a, 0) == _norm(b, 0)
     return a == b
 
 
-def assert_same_rows(got, expected, rel=1e-9):
-    """Equal multisets of rows; floats equal within ``rel``."""
-    got, expected = canon(got), canon(expected)
+def assert_same_rows(got, expected, rel=1e-9, cents=False):
+    """Equal multisets of rows; floats equal within ``rel`` (or one cent for
+    values rounded to two places)."""
+    digits = 1 if cents else 3
+    got, expected = canon(got, digits), canon(expected, digits)
     assert len(got) == len(expected), (len(got), len(expected))
     for g, e in zip(got, expected):
-        assert len(g) == len(e) and all(_same(x, y, rel) for x, y in zip(g, e)), (g, e)
+        assert len(g) == len(e) and all(_same(x, y, rel, cents) for x, y in zip(g, e)), (g, e)
 
 
 def spark_rows(df):
