@@ -118,21 +118,25 @@ def processed_timestamp(env=ENV, batch_id="batch_id", zone: str = LOCAL_ZONE):
     return F.coalesce(parsed, batch_local_time(batch_id, zone))
 
 
-def accepted_flat(bronze: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Accepted envelopes, flattened to text fields plus processed_timestamp.
-
-    Columns: record_seq, batch_id, the eight weather and six pollution fields
-    as text, ``processed_timestamp`` and ``from_fallback``.
-    """
-    parsed = classify(bronze).where(F.col("accepted"))
+def flatten_classified(classified: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Flatten classified bronze rows (see :func:`classify`), keeping the
+    ``accepted`` flag and ``reason``: record_seq, batch_id, the eight weather
+    and six pollution fields as text, ``processed_timestamp`` and
+    ``from_fallback``."""
     stamp = parse_local_timestamp(ingestion_text(ENV))
-    cols = [F.col("record_seq"), F.col("batch_id")]
+    cols = [F.col("record_seq"), F.col("batch_id"), F.col("accepted"), F.col("reason")]
     cols += [expr.alias(name) for name, expr in flatten_fields(ENV).items()]
     cols += [
         F.coalesce(stamp, batch_local_time("batch_id", zone)).alias("processed_timestamp"),
         stamp.isNull().alias("from_fallback"),
     ]
-    return parsed.select(*cols)
+    return classified.select(*cols)
+
+
+def accepted_flat(bronze: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Accepted envelopes, flattened (see :func:`flatten_classified`)."""
+    flat = flatten_classified(classify(bronze), zone)
+    return flat.where(F.col("accepted")).drop("accepted", "reason")
 
 
 def flatten_weather(bronze: DataFrame) -> DataFrame:
