@@ -88,3 +88,31 @@ def with_row_index(df: DataFrame, order_col: str, partition=None, name: str = "r
     w = Window.orderBy(order_col) if not partition else Window.partitionBy(*partition).orderBy(order_col)
     indexed = df.withColumn(name, (F.row_number().over(w) - 1).cast("int"))
     return indexed.select(name, *[c for c in df.columns])
+
+
+def newest_batch_per_date(rows: DataFrame, date_keys=("year", "month", "day")) -> DataFrame:
+    """Rows of the largest batch id of each local date (a semi-join with a
+    one-row-per-date aggregate)."""
+    date_keys = list(date_keys)
+    newest = rows.groupBy(*date_keys).agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(newest, [*date_keys, "batch_id"], "left_semi")
+
+
+def daily_reports(silver: DataFrame, k: int = 5):
+    """Ranking and country summary of every local date in ``silver``, each
+    from that date's newest batch, with a ``report_date`` column: the daily
+    job's output for many dates in one plan.
+
+    Rows must be distinct readings; empty country text is read as NULL.
+    """
+    date_keys = ["year", "month", "day"]
+    rows = newest_batch_per_date(silver).withColumn("country", F.when(F.col("country") != "", F.col("country")))
+    report_date = F.make_date("year", "month", "day").alias("report_date")
+    clean = rows.withColumns({m: known(m) for m in ("co_level", "no2_level", "o3_level", "temperature_c")})
+    ranked = enrich_labels(top_k_per_group(clean, date_keys, k))
+    ranking = ranked.select(report_date, *RANKING_COLUMNS, "rank")
+    means = group_means(rows.where(valid_country()), [*date_keys, "country"])
+    rounded = means.select(*date_keys, "country", *[round_half_even(m).alias(m) for m in SUMMARY_MEASURES])
+    indexed = with_row_index(rounded, "country", partition=date_keys)
+    summary = indexed.select(report_date, "row_index", "country", *SUMMARY_MEASURES)
+    return ranking, summary

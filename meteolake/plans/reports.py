@@ -25,6 +25,7 @@ from meteolake.operators.readings import (
 from meteolake.operators.reports import (
     LABELS,
     country_summary as summarise,
+    daily_reports,
     enrich_labels,
     group_means,
     pollution_ranking as rank_pollution,
@@ -176,15 +177,8 @@ def backfill_daily_reports(spark: SparkSession, tables_dir: str, out_dir: str |
     """The country summary of every local date, each from that date's newest
     batch, published one partition per report date."""
     obs = tables.observations(spark, tables_dir)
-    cols = [*DATE_KEYS, "country", *SUMMARY_MEASURES]
-    rows = distinct_readings(obs, cols)
-    newest = rows.groupBy(*DATE_KEYS).agg(F.max("batch_id").alias("batch_id"))
-    chosen = _report_rows(rows.join(newest, [*DATE_KEYS, "batch_id"], "left_semi")).where(valid_country())
-    means = group_means(chosen, [*DATE_KEYS, "country"])
-    rounded = means.select(*DATE_KEYS, "country", *[round_half_even(m).alias(m) for m in SUMMARY_MEASURES])
-    report_date = F.make_date("year", "month", "day").alias("report_date")
-    indexed = with_row_index(rounded, "country", partition=DATE_KEYS)
-    out = indexed.select(report_date, "row_index", "country", *SUMMARY_MEASURES)
+    rows = distinct_readings(obs, [*DATE_KEYS, "city", "country", *SUMMARY_MEASURES])
+    _, out = daily_reports(rows)
     root = out_dir or work_folder(spark, "daily_reports")
     from meteolake.sources.lake import replace_partitions
 
