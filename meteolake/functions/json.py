@@ -31,9 +31,14 @@ def path_present(v, path: str) -> Column:
     return F.try_variant_get(as_col(v), path, "variant").isNotNull()
 
 
+# Casting a variant to a struct succeeds exactly for objects; a single field
+# with an improbable name makes the cast a key lookup that copies nothing.
+_OBJECT_PROBE = "struct<`\u0001`:variant>"
+
+
 def is_object(v, path: str = "$") -> Column:
     """True when the value at ``path`` is a JSON object."""
-    return F.try_variant_get(as_col(v), path, "map<string,variant>").isNotNull()
+    return F.try_variant_get(as_col(v), path, _OBJECT_PROBE).isNotNull()
 
 
 def object_size(v, path: str = "$") -> Column:
@@ -71,4 +76,5 @@ def json_kind(v) -> Column:
 
 def usable_body(body) -> Column:
     """A usable HTTP body: one JSON object with at least one key."""
-    return F.coalesce(object_size(parse_strict(body)) > F.lit(0), F.lit(False))
+    empty = as_col(body).rlike(r"^\s*\{\s*\}\s*$")
+    return F.coalesce(is_object(parse_strict(body)) & ~empty, F.lit(False))

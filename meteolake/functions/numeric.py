@@ -25,19 +25,33 @@ def nan_to_null(c) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
+def parse_decimal(stripped) -> Column:
+    """Already-stripped text to double when it is a plain decimal, else NULL
+    (may still be infinite when the exponent overflows)."""
+    t = as_col(stripped)
+    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+
+
+def finite(value) -> Column:
+    """The value when finite; NULL for NaN, infinities and NULL."""
+    v = as_col(value)
+    return F.when(F.abs(v) < F.lit(float("inf")), v)
+
+
+def whole_int(value) -> Column:
+    """The value as an int when it is a whole number within int range."""
+    v = as_col(value)
+    return F.when((v == F.floor(v)) & (F.abs(v) <= F.lit(2147483647.0)), v.cast("int"))
+
+
 def coerce_numeric(c) -> Column:
     """Text or number to double; anything that is not a finite decimal is NULL."""
-    text = strip_text(as_col(c).cast("string"))
-    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-    finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
-    return F.when(finite, value)
+    return finite(parse_decimal(strip_text(as_col(c).cast("string"))))
 
 
 def coerce_integral(c) -> Column:
     """As :func:`coerce_numeric`, kept only when the value is a whole int."""
-    value = coerce_numeric(c)
-    whole = (value == F.floor(value)) & (F.abs(value) <= F.lit(2147483647.0))
-    return F.when(whole, value.cast("int"))
+    return whole_int(parse_decimal(strip_text(as_col(c).cast("string"))))
 
 
 def round_half_even(c, places: int = 2) -> Column:

@@ -59,8 +59,14 @@ _OBJECT_RULES = [
 
 
 def parse_envelopes(bronze: DataFrame, raw: str = "raw") -> DataFrame:
-    """Add the parsed envelope (``_env``, VARIANT or NULL) to bronze rows."""
-    return bronze.withColumn(ENV, parse_strict(raw))
+    """Add the parsed envelope (``_env``, VARIANT or NULL) to bronze rows.
+
+    The variant comes out of a one-element ``explode`` on purpose: filters
+    on the shape checks cannot be pushed below a generator, so the optimizer
+    never substitutes the parse into each of the two dozen checks that read
+    the envelope, and every line is parsed exactly once.
+    """
+    return bronze.withColumn(ENV, F.explode(F.array(parse_strict(raw))))
 
 
 def reject_reason(env=ENV):

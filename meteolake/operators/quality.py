@@ -8,7 +8,7 @@ a key is invalid and a later one valid, both are lost.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteolake.functions.numeric import coerce_integral, coerce_numeric
+from meteolake.functions.numeric import finite, parse_decimal, whole_int
 from meteolake.functions.text import capitalize, fill_default, strip_text
 from meteolake.schemas import SILVER_COLUMNS
 
@@ -31,17 +31,30 @@ TEMPERATURE_RANGE = (-90.0, 60.0)
 def type_and_normalise(flat: DataFrame, default_country: str = "Unknown") -> DataFrame:
     """Typed, normalised readings: every measure a double (NaN-free), aqi an
     int, text stripped; a missing country becomes ``default_country`` before
-    stripping (so a blank one stays blank), descriptions in sentence case."""
-    exprs = {m: coerce_numeric(m) for m in MEASURES if m in flat.columns}
-    if "aqi" in flat.columns:
-        exprs["aqi"] = coerce_integral("aqi")
+    stripping (so a blank one stays blank), descriptions in sentence case.
+
+    Written as three stacked projections (stripped text, guarded cast,
+    finite check). Each intermediate is referenced twice and is not cheap,
+    so the optimizer keeps the projections apart and every regular
+    expression runs once per value instead of once per reference.
+    """
+    numeric = [m for m in MEASURES + ["aqi"] if m in flat.columns]
+    text = {"_s_" + m: strip_text(m) for m in numeric}
+    if "weather_desc" in flat.columns:
+        text["_s_weather_desc"] = strip_text("weather_desc")
+    staged = flat.withColumns(text)
+    staged = staged.withColumns({"_v_" + m: parse_decimal("_s_" + m) for m in numeric})
+    typed = {m: finite(F.col("_v_" + m)) for m in numeric if m != "aqi"}
+    if "aqi" in numeric:
+        typed["aqi"] = whole_int(F.col("_v_aqi"))
     if "city" in flat.columns:
-        exprs["city"] = strip_text("city")
+        typed["city"] = strip_text("city")
     if "country" in flat.columns:
-        exprs["country"] = strip_text(fill_default("country", default_country))
+        typed["country"] = strip_text(fill_default("country", default_country))
     if "weather_desc" in flat.columns:
-        exprs["weather_desc"] = capitalize(strip_text("weather_desc"))
-    return flat.withColumns(exprs)
+        typed["weather_desc"] = capitalize("_s_weather_desc")
+    out = staged.withColumns(typed)
+    return out.drop(*[c for c in out.columns if c.startswith("_s_") or c.startswith("_v_")])
 
 
 def dedup_first(df: DataFrame, keys=DEDUP_KEYS, order: str = "record_seq") -> DataFrame:

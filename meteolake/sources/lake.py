@@ -30,9 +30,15 @@ def work_folder(spark: SparkSession, name: str) -> str:
 
 def replace_partitions(df: DataFrame, path: str, partition_cols, fmt: str = "parquet", **options) -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing exactly the
-    partitions it contains; other partitions under ``path`` are kept."""
+    partitions it contains; other partitions under ``path`` are kept.
+
+    Rows are first rebalanced on the partition columns: every partition
+    value is written by one task (or a few, when adaptive execution splits a
+    hot one), instead of one file per task per partition value.
+    """
     writer = (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_cols)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .format(fmt)
