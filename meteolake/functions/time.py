@@ -59,3 +59,14 @@ def iso_text(ts) -> Column:
     whole = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
     fraction = F.date_format(ts, "SSSSSS")
     return F.when(fraction == F.lit("000000"), whole).otherwise(F.concat(whole, F.lit("."), fraction))
+
+
+def wall_micros(ts) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a TIMESTAMP_NTZ wall clock,
+    computed from its date and time fields so that no session time zone (and
+    no daylight-saving shift) is involved."""
+    ts = as_col(ts)
+    day_micros = F.unix_date(F.to_date(ts)).cast("bigint") * F.lit(86_400_000_000)
+    clock = (F.hour(ts) * F.lit(3600) + F.minute(ts) * F.lit(60)).cast("bigint") * F.lit(1_000_000)
+    seconds = (F.date_part(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("bigint")
+    return day_micros + clock + seconds

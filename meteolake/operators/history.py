@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteolake.functions.bands import pm25_label
+from meteolake.functions.time import wall_micros
 from meteolake.operators.readings import DATE_KEYS, distinct_readings, known, valid_country
 from meteolake.operators.reports import group_means, top_k_per_group
 from meteolake.schemas import SUMMARY_MEASURES
@@ -104,15 +105,17 @@ def rolling_24h_pm25(obs: DataFrame, hours: int = 24) -> DataFrame:
     rows = distinct_readings(obs, ["city", "processed_timestamp", "pm2_5_level"]).where(
         F.col("city").isNotNull()
     )
-    micros = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col("processed_timestamp"))
-    rows = rows.withColumns({"_t": micros, "_pm": known("pm2_5_level")})
-    rows = rows.withColumn("_bucket", F.floor(F.col("_t") / F.lit(span)))
-    home = rows.withColumn("_home", F.lit(True))
-    context = rows.withColumn("_bucket", F.col("_bucket") + 1).withColumn("_home", F.lit(False))
-    w = Window.partitionBy("city", "_bucket").orderBy("_t").rangeBetween(-(span - 1), 0)
-    framed = home.unionByName(context).withColumns(
-        {"mean_24h": F.avg("_pm").over(w), "n_24h": F.count("_pm").over(w)}
+    rows = rows.withColumns({"_t": wall_micros("processed_timestamp"), "_pm": known("pm2_5_level")})
+    bucket = F.floor(F.col("_t") / F.lit(span))
+    copies = F.explode(
+        F.array(
+            F.struct(bucket.alias("b"), F.lit(True).alias("home")),
+            F.struct((bucket + 1).alias("b"), F.lit(False).alias("home")),
+        )
     )
+    rows = rows.withColumn("_copy", copies).withColumns({"_bucket": F.col("_copy.b"), "_home": F.col("_copy.home")})
+    w = Window.partitionBy("city", "_bucket").orderBy("_t").rangeBetween(-(span - 1), 0)
+    framed = rows.withColumns({"mean_24h": F.avg("_pm").over(w), "n_24h": F.count("_pm").over(w)})
     return framed.where("_home").select(
         "batch_id", "record_seq", "city", "processed_timestamp", "pm2_5_level", "mean_24h", "n_24h"
     )

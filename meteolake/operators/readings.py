@@ -16,11 +16,16 @@ DATE_KEYS = ["year", "month", "day"]
 
 def distinct_readings(obs: DataFrame, columns=None) -> DataFrame:
     """Each (batch_id, record_seq) once, projected onto ``columns`` first so
-    that the deduplicating exchange carries only what the caller needs."""
-    if columns is not None:
-        wanted = list(dict.fromkeys(READING_KEYS + list(columns)))
-        obs = obs.select(*wanted)
-    return obs.dropDuplicates(READING_KEYS)
+    that the deduplicating exchange carries only what the caller needs.
+
+    Rows sharing (batch_id, record_seq) are whole copies of one silver row,
+    so a ``distinct`` over the projected columns removes exactly the
+    repeats. It plans as a hash aggregate without aggregate buffers
+    (partial before the exchange), where ``dropDuplicates`` would need
+    sort-based ``first()`` buffers for the text columns.
+    """
+    wanted = list(dict.fromkeys(READING_KEYS + list(columns if columns is not None else obs.columns)))
+    return obs.select(*wanted).distinct()
 
 
 def known(c: str):
