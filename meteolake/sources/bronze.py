@@ -23,3 +23,49 @@ def read_bronze(spark: SparkSession, root: str) -> DataFrame:
     if not path_exists(spark, root):
         return spark.createDataFrame([], BRONZE)
     return spark.read.schema(BRONZE).json(root).select(*BRONZE.fieldNames())
+
+
+def read_bronze_arrays(spark: SparkSession, path: str, pattern: str = "*.json") -> DataFrame:
+    """Read archives stored as one JSON array of envelopes per file.
+
+    Each file is one record of the text source (``wholetext``), so files
+    are spread over tasks but a single file is never split. Elements keep
+    their order as ``record_seq`` (0-based) and are re-serialised as JSON
+    text in ``raw``; ``file_name`` is the file's base name. A file that is
+    not a JSON array yields one row with NULL ``record_seq`` and the file's
+    text in ``raw``, so it can be reported instead of vanishing.
+    """
+    from pyspark.sql import functions as F
+
+    files = (
+        spark.read.option("wholetext", "true")
+        .option("pathGlobFilter", pattern)
+        .text(path)
+        .select(F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file_name"), "value")
+    )
+    parsed = files.withColumn("_arr", F.try_variant_get(F.try_parse_json("value"), "$", "array<variant>"))
+    good = parsed.where(F.col("_arr").isNotNull()).select(
+        "file_name", F.posexplode("_arr").alias("record_seq", "_elem")
+    )
+    rows = good.select(
+        F.col("record_seq").cast("bigint").alias("record_seq"),
+        "file_name",
+        F.to_json(F.col("_elem")).alias("raw"),
+    )
+    broken = parsed.where(F.col("_arr").isNull()).select(
+        F.lit(None).cast("bigint").alias("record_seq"), "file_name", F.col("value").alias("raw")
+    )
+    return rows.unionByName(broken)
+
+
+def newest_file(spark: SparkSession, path: str, pattern: str = "*.json"):
+    """Path of the most recently modified file matching ``pattern`` under
+    ``path`` (ties broken by path), or None when there is none. Only file
+    metadata is read."""
+    from pyspark.sql import functions as F
+
+    if not path_exists(spark, path):
+        return None
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path).select("path", "modificationTime")
+    row = listing.agg(F.max_by("path", F.struct("modificationTime", "path")).alias("p")).first()
+    return None if row is None else row["p"]
