@@ -36,7 +36,7 @@ def type_and_normalise(flat: DataFrame, default_country: str = "Unknown") -> Dat
     Written as three stacked projections (stripped text, guarded cast,
     finite check). Each intermediate is referenced twice and is not cheap,
     so the optimizer keeps the projections apart and every regular
-    expression runs once per value instead of once per reference.
+    expression runs once per value instead of once per use.
     """
     numeric = [m for m in MEASURES + ["aqi"] if m in flat.columns]
     text = {"_s_" + m: strip_text(m) for m in numeric}

@@ -7,10 +7,9 @@ compares.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meteolake.operators import history as H
-from meteolake.operators.readings import distinct_readings, known
+from meteolake.operators.readings import distinct_readings
 from meteolake.operators.reports import top_k
 from meteolake.sources import tables
 
@@ -262,7 +261,6 @@ def merge_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_readings(obs, SILVER_COLUMNS).select("batch_id", "record_seq", *SILVER_COLUMNS)
 
 
-__all__ = [n for n in dir() if n.endswith("_SQL") or not n.startswith("_")]
 
 ROUND_MEANS_SQL = _READINGS + """
 SELECT country, """ + ", ".join(

@@ -9,7 +9,6 @@ one partition.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.functions.numeric import round_half_even
 from meteolake.functions.text import null_tokens as null_tokens_col
 from meteolake.operators import history as H
 from meteolake.operators.readings import (
@@ -20,16 +19,13 @@ from meteolake.operators.readings import (
     known,
     newest_batch,
     newest_batches_of_day,
-    valid_country,
 )
 from meteolake.operators.reports import (
     LABELS,
     country_summary as summarise,
     daily_reports,
     enrich_labels,
-    group_means,
     pollution_ranking as rank_pollution,
-    with_row_index,
 )
 from meteolake.schemas import OBSERVATIONS, RANKING_COLUMNS, SILVER_COLUMNS, SUMMARY_MEASURES
 from meteolake.sources import gold, history, tables

@@ -1,4 +1,4 @@
-"""Scalar rules: the reference's cleaning assertions, band edges, rounding,
+"""Scalar rules: cleaning of a two-row dirty frame, band edges, rounding,
 text cleaning and JSON shape tests, on small rows built here."""
 
 import math
@@ -15,7 +15,7 @@ def one(spark, expr, value, dtype="string"):
     return spark.createDataFrame([(value,)], f"v {dtype}").select(expr(F.col("v")).alias("r")).first()["r"]
 
 
-def test_reference_dirty_frame(spark):
+def test_two_row_dirty_frame(spark):
     rows = [
         (0, "b1", "  Concepcion  ", "15.5", "80", "10", None, "heavy rain", "2026-01-20 12:00:00"),
         (1, "b1", "Santiago", "25.0", "60", "5", "CL", "Clear", "2026-01-20 12:00:00"),
