@@ -35,7 +35,13 @@ def write_silver(rows: DataFrame, root: str) -> None:
     replace_partitions(padded.select(*SILVER_COLUMNS, "record_seq", *PARTITIONS), root, PARTITIONS, fmt="csv", **CSV_OPTIONS)
 
 
-def read_silver(spark: SparkSession, root: str) -> DataFrame:
-    if not path_exists(spark, root):
+def read_silver(spark: SparkSession, root, base: str | None = None) -> DataFrame:
+    """Read silver from ``root`` (or a list of partition folders below
+    ``base``) with the declared schema."""
+    paths = [root] if isinstance(root, str) else list(root)
+    if not paths or (base is None and not path_exists(spark, paths[0])):
         return spark.createDataFrame([], SILVER_WITH_KEYS)
-    return spark.read.schema(SILVER_WITH_KEYS).options(**READ_OPTIONS).csv(root).select(*SILVER_WITH_KEYS.fieldNames())
+    reader = spark.read.schema(SILVER_WITH_KEYS).options(**READ_OPTIONS)
+    if base is not None:
+        reader = reader.option("basePath", base)
+    return reader.csv(paths).select(*SILVER_WITH_KEYS.fieldNames())

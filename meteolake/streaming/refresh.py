@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from meteolake.functions.time import LOCAL_ZONE
+from meteolake.functions.time import LOCAL_ZONE, batch_local_time
 from meteolake.operators.envelope import quarantine
 from meteolake.operators.readings import empty_to_null
 from meteolake.operators.reports import daily_reports
@@ -52,45 +52,55 @@ def bronze_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
 
 
 def archive_epoch(rows: DataFrame, layout: Layout, epoch_id: int) -> None:
-    """Keep a micro-batch's rows in the archive, one folder per epoch and batch."""
-    path = f"{layout.archive}/epoch={epoch_id}"
-    rows.select(*BRONZE.fieldNames()).write.mode("overwrite").partitionBy("batch_id").json(path)
+    """Keep a micro-batch's rows in the archive under
+    ``batch_id=.../epoch=...``; a replayed epoch replaces its own folders."""
+    tagged = rows.select(*BRONZE.fieldNames()).withColumn("epoch", F.lit(epoch_id).cast("bigint"))
+    replace_partitions(tagged, layout.archive, ["batch_id", "epoch"], fmt="json")
 
 
 def archived_batches(spark: SparkSession, layout: Layout, batch_ids) -> DataFrame:
-    """Every archived row of ``batch_ids`` so far, each record once."""
-    if not path_exists(spark, layout.archive):
+    """Every archived row of ``batch_ids`` so far, each record once. Only
+    the folders of those batches are listed, however long the archive."""
+    paths = [f"{layout.archive}/batch_id={b}" for b in batch_ids]
+    paths = [p for p in paths if path_exists(spark, p)]
+    if not paths:
         return spark.createDataFrame([], BRONZE)
-    rows = spark.read.schema(ARCHIVE_SCHEMA).json(layout.archive).where(F.col("batch_id").isin(list(batch_ids)))
+    rows = spark.read.schema(ARCHIVE_SCHEMA).option("basePath", layout.archive).json(paths)
     return rows.dropDuplicates(["record_seq"]).select(*BRONZE.fieldNames())
 
 
+def batch_dates(spark: SparkSession, batch_ids, zone: str = LOCAL_ZONE) -> list:
+    """Local (year, month, day) of each batch id, from its run time."""
+    ids = spark.createDataFrame([(b,) for b in batch_ids], "batch_id string")
+    local = batch_local_time("batch_id", zone)
+    dates = ids.select(F.year(local).alias("y"), F.month(local).alias("m"), F.dayofmonth(local).alias("d")).distinct()
+    return [(r["y"], r["m"], r["d"]) for r in dates.collect() if r["y"] is not None]
+
+
+def silver_of_dates(spark: SparkSession, layout: Layout, dates) -> DataFrame:
+    """Silver rows of the given local dates, listing only their folders."""
+    paths = [f"{layout.silver}/year={y}/month={m:02d}/day={d:02d}" for y, m, d in dates]
+    paths = [p for p in paths if path_exists(spark, p)]
+    if not paths:
+        return spark.createDataFrame([], silver_io.SILVER_WITH_KEYS)
+    return silver_io.read_silver(spark, paths, base=layout.silver)
+
+
 def touched_batch_ids(rows: DataFrame) -> list:
     """Batch ids present in a micro-batch (a handful per trigger)."""
     return sorted(r["batch_id"] for r in rows.select("batch_id").distinct().collect())
 
 
-def rebuild_silver(bronze: DataFrame, layout: Layout, zone: str = LOCAL_ZONE) -> DataFrame:
+def rebuild_silver(bronze: DataFrame, layout: Layout, zone: str = LOCAL_ZONE) -> None:
     """Clean ``bronze`` and replace its batches' silver and quarantine partitions."""
-    spark = bronze.sparkSession
     silver_io.write_silver(bronze_to_silver_rows(bronze, zone), layout.silver)
     replace_partitions(quarantine(bronze), layout.quarantine, ["batch_id"], fmt="json")
-    return silver_io.read_silver(spark, layout.silver)
 
 
-def refresh_reports(touched: DataFrame, layout: Layout) -> None:
-    """Replace the ranking and summary of every local date of the rebuilt
-    ``touched`` silver rows, each from that date's newest batch. The silver
-    scan is filtered on the dates' literal values, so it prunes to their
-    partitions."""
-    spark = touched.sparkSession
-    dates = [tuple(r) for r in touched.select("year", "month", "day").distinct().collect()]
-    if not dates:
-        return
-    on_dates = F.lit(False)
-    for year, month, day in dates:
-        on_dates = on_dates | ((F.col("year") == year) & (F.col("month") == month) & (F.col("day") == day))
-    ranking, summary = daily_reports(silver_io.read_silver(spark, layout.silver).where(on_dates))
+def refresh_reports(silver: DataFrame, layout: Layout) -> None:
+    """Replace the ranking and summary of every local date in ``silver``
+    (all batches of those dates), each from the date's newest batch."""
+    ranking, summary = daily_reports(silver)
     replace_partitions(ranking.coalesce(1), layout.ranking, ["report_date"], fmt="csv", header="true", escape='"')
     replace_partitions(summary.coalesce(1), layout.summary, ["report_date"], fmt="csv", header="true", escape='"')
 
@@ -102,13 +112,13 @@ def process_micro_batch(rows: DataFrame, epoch_id: int, layout: Layout, zone: st
     if not ids:
         return
     archive_epoch(rows, layout, epoch_id)
-    bronze = archived_batches(spark, layout, ids)
-    silver = rebuild_silver(bronze, layout, zone)
-    touched = silver.where(F.col("batch_id").isin(ids))
+    rebuild_silver(archived_batches(spark, layout, ids), layout, zone)
+    on_dates = silver_of_dates(spark, layout, batch_dates(spark, ids, zone))
+    touched = on_dates.where(F.col("batch_id").isin(ids))
     loaded = empty_to_null(touched).select(*SILVER_COLUMNS, "batch_id")
     if not loaded.isEmpty():
         history.load_batches(loaded, layout.history, layout.ledger)
-    refresh_reports(touched, layout)
+    refresh_reports(on_dates, layout)
 
 
 def run_refresh(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None, zone: str = LOCAL_ZONE) -> DataFrame:
