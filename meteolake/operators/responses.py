@@ -163,3 +163,26 @@ def failure_summary(weather: DataFrame, pollution: DataFrame) -> DataFrame:
         F.count(F.when(F.col("usable") == 0, True)).alias("failed_runs"),
         F.count(F.when(F.col("requests") > 1, True)).alias("retried_runs"),
     )
+
+
+def run_coverage(chosen: DataFrame, locations: DataFrame) -> DataFrame:
+    """Per scheduled run: listed locations polled, runs paired into
+    envelopes, skips by failing endpoint, and retried requests.
+
+    Built on :func:`choose` (one row per location-run), then one small
+    aggregate per run.
+    """
+    listed = chosen.join(locations.select("location_id"), "location_id", "left_semi")
+    w_ok = F.col("weather").isNotNull()
+    p_ok = F.col("pollution").isNotNull()
+    retried = (F.col("weather_attempts") > 1) | (F.col("pollution_attempts") > 1)
+    return listed.groupBy("run_ts").agg(
+        F.count(F.lit(1)).alias("locations"),
+        F.count(F.when(w_ok & p_ok, True)).alias("paired"),
+        F.count(F.when(~w_ok & p_ok, True)).alias("weather_failed"),
+        F.count(F.when(w_ok & ~p_ok, True)).alias("pollution_failed"),
+        F.count(F.when(~w_ok & ~p_ok, True)).alias("both_failed"),
+        F.count(F.when(retried, True)).alias("retried"),
+    ).withColumn("batch_id", utc_batch_id("run_ts")).select(
+        "batch_id", "run_ts", "locations", "paired", "weather_failed", "pollution_failed", "both_failed", "retried"
+    )

@@ -51,6 +51,12 @@ def endpoint_failure_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.failure_summary(tables.weather_responses(spark, tables_dir), tables.pollution_responses(spark, tables_dir))
 
 
+def run_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per scheduled run: how many listed places were polled and paired, and
+    which endpoint failed for the rest."""
+    return R.run_coverage(_chosen(spark, tables_dir), tables.read_locations(spark, tables_dir))
+
+
 def build_envelope(spark: SparkSession, tables_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:
     """Per paired location-run, the bronze envelope as JSON text."""
     pairs = R.paired_runs(_chosen(spark, tables_dir), tables.read_locations(spark, tables_dir))

@@ -130,3 +130,30 @@ def test_hourly_run_publishes_reports(spark, tmp_path):
     rows = out.collect()
     assert rows and [r["row_index"] for r in rows] == sorted(r["row_index"] for r in rows)
     assert spark.read.parquet(str(tmp_path / "history" / "table")).count() > 0
+
+
+def test_run_coverage(spark, case):
+    d, weather, pollution, locations = case
+    listed = {r["location_id"] for r in locations}
+    raw_w = defaultdict(int)
+    raw_p = defaultdict(int)
+    for key, (_, attempts) in weather.items():
+        raw_w[key] = attempts
+    for key, (_, attempts) in pollution.items():
+        raw_p[key] = attempts
+    per_run = defaultdict(lambda: [0, 0, 0, 0, 0, 0])
+    for key in set(weather) | set(pollution):
+        if key[0] not in listed:
+            continue
+        w = key in weather and weather[key][0] is not None
+        p = key in pollution and pollution[key][0] is not None
+        c = per_run[key[1]]
+        c[0] += 1
+        c[1] += w and p
+        c[2] += (not w) and p
+        c[3] += w and not p
+        c[4] += not w and not p
+        c[5] += raw_w[key] > 1 or raw_p[key] > 1
+    expected = [(run.strftime("%Y%m%dT%H%M%SZ"), run, *c) for run, c in per_run.items()]
+    got = [(r[0], r[1].replace(tzinfo=None), *r[2:]) for r in spark_rows(P.run_coverage(spark, tables_dir(d)))]
+    assert_same_rows(got, expected)
