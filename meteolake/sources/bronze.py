@@ -38,9 +38,8 @@ def read_bronze_arrays(spark: SparkSession, path: str, pattern: str = "*.json")
     from pyspark.sql import functions as F
 
     files = (
-        spark.read.option("wholetext", "true")
-        .option("pathGlobFilter", pattern)
-        .text(path)
+        spark.read.option("pathGlobFilter", pattern)
+        .text(path, wholetext=True)
         .select(F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file_name"), "value")
     )
     parsed = files.withColumn("_arr", F.try_variant_get(F.try_parse_json("value"), "$", "array<variant>"))

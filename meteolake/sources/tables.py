@@ -80,3 +80,63 @@ def weather_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pollution_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "pollution_responses")
+
+
+def read_locations_yaml(spark: SparkSession, path: str) -> DataFrame:
+    """Places to poll from YAML files holding ``cities: [{name, lat, lon}]``.
+
+    Files are read whole (one row each) and decoded on the executors. A
+    missing path, a file that is not valid YAML, or one without a ``cities``
+    list gives no rows. ``location_id`` numbers the entries 1, 2, ... in
+    file path order, then list order.
+    """
+    from pyspark.sql import functions as F
+
+    from meteolake.operators.responses import dense_position
+
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schemas.LOCATIONS)
+    files = spark.read.text(path, wholetext=True).select(
+        F.input_file_name().alias("file"), F.col("value")
+    )
+    entry_schema = "file string, pos long, name string, lat double, lon double"
+
+    def decode(batches):
+        import pandas as pd
+
+        try:
+            import yaml
+        except ImportError as exc:
+            raise RuntimeError("reading YAML location lists needs PyYAML on the executors") from exc
+
+        def _text(value):
+            return None if value is None else str(value)
+
+        def _number(value):
+            if isinstance(value, bool) or value is None:
+                return None
+            try:
+                return float(value)
+            except (TypeError, ValueError):
+                return None
+
+        for pdf in batches:
+            out = []
+            for file_name, text in zip(pdf["file"], pdf["value"]):
+                try:
+                    doc = yaml.safe_load(text)
+                except yaml.YAMLError:
+                    continue
+                cities = doc.get("cities") if isinstance(doc, dict) else None
+                if not isinstance(cities, list):
+                    continue
+                for pos, city in enumerate(cities):
+                    if isinstance(city, dict):
+                        out.append((file_name, pos, _text(city.get("name")), _number(city.get("lat")), _number(city.get("lon"))))
+            yield pd.DataFrame(out, columns=["file", "pos", "name", "lat", "lon"])
+
+    entries = files.mapInPandas(decode, entry_schema)
+    ordered = entries.withColumn("_order", F.concat_ws("\u0000", "file", F.lpad(F.col("pos").cast("string"), 12, "0")))
+    numbered = dense_position(ordered, "_order", name="location_id")
+    return numbered.select(*schemas.LOCATIONS.fieldNames())
+

@@ -15,7 +15,7 @@ def test_read_arrays_keeps_order_nulls_and_bad_files(spark, tmp_path):
         {"city_metadata": {"name": "Lima"}, "pollution_raw_data": {"list": []}},
         42,
     ]
-    (tmp_path / "raw_weather_data_2026_01_20_120000.json").write_text(json.dumps(first))
+    (tmp_path / "raw_weather_data_2026_01_20_120000.json").write_text(json.dumps(first, indent=2))
     (tmp_path / "raw_weather_data_2026_01_20_130000.json").write_text('[{"city_metadata": {"name": "Li')
     (tmp_path / "notes.txt").write_text("not an archive")
     rows = read_bronze_arrays(spark, str(tmp_path)).collect()

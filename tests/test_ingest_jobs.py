@@ -157,3 +157,17 @@ def test_run_coverage(spark, case):
     expected = [(run.strftime("%Y%m%dT%H%M%SZ"), run, *c) for run, c in per_run.items()]
     got = [(r[0], r[1].replace(tzinfo=None), *r[2:]) for r in spark_rows(P.run_coverage(spark, tables_dir(d)))]
     assert_same_rows(got, expected)
+
+
+def test_read_locations_yaml(spark, tmp_path):
+    from meteolake.sources.tables import read_locations_yaml
+
+    # Made-up location lists for the test; the second file is not valid YAML.
+    (tmp_path / "a.yaml").write_text(
+        "cities:\n  # north\n  - name: Arica\n    lat: -18.48\n    lon: -70.31\n\n  - name: '  Santiago '\n    lat: -33.45\n    lon:\n"
+    )
+    (tmp_path / "b.yaml").write_text("cities: [unclosed\n")
+    (tmp_path / "c.yaml").write_text("places:\n  - name: Lima\n")
+    rows = read_locations_yaml(spark, str(tmp_path)).orderBy("location_id").collect()
+    assert [tuple(r) for r in rows] == [(1, "Arica", -18.48, -70.31), (2, "  Santiago ", -33.45, None)]
+    assert read_locations_yaml(spark, str(tmp_path / "absent")).count() == 0
