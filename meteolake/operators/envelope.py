@@ -131,6 +131,8 @@ def flatten_classified(classified: DataFrame, zone: str = LOCAL_ZONE) -> DataFra
     ``from_fallback``."""
     stamp = parse_local_timestamp(ingestion_text(ENV))
     cols = [F.col("record_seq"), F.col("batch_id"), F.col("accepted"), F.col("reason")]
+    if "raw" in classified.columns:
+        cols.append(F.when(~F.col("accepted"), F.col("raw")).alias("raw"))
     cols += [expr.alias(name) for name, expr in flatten_fields(ENV).items()]
     cols += [
         F.coalesce(stamp, batch_local_time("batch_id", zone)).alias("processed_timestamp"),
@@ -142,7 +144,7 @@ def flatten_classified(classified: DataFrame, zone: str = LOCAL_ZONE) -> DataFra
 def accepted_flat(bronze: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Accepted envelopes, flattened (see :func:`flatten_classified`)."""
     flat = flatten_classified(classify(bronze), zone)
-    return flat.where(F.col("accepted")).drop("accepted", "reason")
+    return flat.where(F.col("accepted")).drop("accepted", "reason", "raw")
 
 
 def flatten_weather(bronze: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteolake.functions.time import LOCAL_ZONE, batch_local_time
-from meteolake.operators.envelope import accepted_flat
+from meteolake.operators.envelope import accepted_flat, classify, flatten_classified
 from meteolake.operators.quality import clean_observations
 from meteolake.schemas import SILVER_COLUMNS
 
@@ -27,11 +27,29 @@ def with_date_keys(df: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     )
 
 
+def silver_from_flat(flat: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Silver rows from accepted, flattened envelopes (text fields and
+    processed_timestamp), each batch deduplicated on its own."""
+    cleaned = clean_observations(flat.drop("from_fallback", "accepted", "reason", "raw"))
+    return with_date_keys(cleaned, zone).select(
+        *SILVER_COLUMNS, "record_seq", "batch_id", "year", "month", "day"
+    )
+
+
 def bronze_to_silver_rows(bronze: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Silver rows for every batch present in ``bronze``, each batch
     deduplicated on its own. Columns: the fifteen silver columns, then
     record_seq, batch_id, year, month, day."""
-    cleaned = clean_observations(accepted_flat(bronze, zone).drop("from_fallback"))
-    return with_date_keys(cleaned, zone).select(
-        *SILVER_COLUMNS, "record_seq", "batch_id", "year", "month", "day"
-    )
+    return silver_from_flat(accepted_flat(bronze, zone), zone)
+
+
+def split_bronze(bronze: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Every bronze row flattened once: ``accepted`` and ``reason``, the
+    text fields and processed_timestamp, and the raw text only for rejected
+    rows (for the quarantine). Compact enough to persist, so that silver and
+    quarantine are both written from one parse."""
+    return flatten_classified(classify(bronze), zone)
+
+
+def quarantine_from_split(split: DataFrame) -> DataFrame:
+    return split.where(~F.col("accepted")).select("record_seq", "batch_id", "reason", "raw")

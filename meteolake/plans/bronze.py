@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from meteolake.operators import batches as B
 from meteolake.operators import envelope as E
 from meteolake.operators import quality as Q
-from meteolake.operators.silver import bronze_to_silver_rows
 from meteolake.sources import bronze as bronze_io
 from meteolake.sources import silver as silver_io
 from meteolake.sources import tables
-from meteolake.sources.lake import replace_partitions, work_folder
+from meteolake.sources.lake import work_folder
 
 _MEASURES = [
     "temperature_c", "feels_like_c", "humidity_pct", "pressure_hpa", "wind_speed_ms",
@@ -124,12 +123,8 @@ def publish_silver(bronze: DataFrame, out_dir: str) -> DataFrame:
     partition per date and batch, replaced on rerun) and the rejected
     envelopes under ``out_dir/quarantine``. Returns the silver rows read
     back; a batch with no surviving row publishes nothing."""
-    spark = bronze.sparkSession
-    rows = bronze_to_silver_rows(bronze)
-    silver_io.write_silver(rows, out_dir + "/silver")
-    rejected = E.quarantine(bronze)
-    replace_partitions(rejected, out_dir + "/quarantine", ["batch_id"], fmt="json")
-    return silver_io.read_silver(spark, out_dir + "/silver")
+    silver_io.publish(bronze, out_dir + "/silver", out_dir + "/quarantine")
+    return silver_io.read_silver(bronze.sparkSession, out_dir + "/silver")
 
 
 def bronze_to_silver(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -45,3 +45,28 @@ def read_silver(spark: SparkSession, root, base: str | None = None) -> DataFrame
     if base is not None:
         reader = reader.option("basePath", base)
     return reader.csv(paths).select(*SILVER_WITH_KEYS.fieldNames())
+
+
+def publish(bronze: DataFrame, silver_root: str, quarantine_root: str, zone: str | None = None) -> None:
+    """Clean ``bronze`` into silver under ``silver_root`` and its rejected
+    envelopes, with their reason, under ``quarantine_root``; both replace
+    the partitions of the batches present.
+
+    Envelopes are parsed and flattened once: the compact flattened rows are
+    persisted (memory, then local disk; recomputed from the source if an
+    executor is lost) and feed both writes.
+    """
+    from pyspark import StorageLevel
+
+    from meteolake.functions.time import LOCAL_ZONE
+    from meteolake.operators.silver import quarantine_from_split, silver_from_flat, split_bronze
+    from meteolake.sources.lake import replace_partitions
+
+    zone = zone or LOCAL_ZONE
+    split = split_bronze(bronze, zone).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        accepted = split.where(F.col("accepted"))
+        write_silver(silver_from_flat(accepted, zone), silver_root)
+        replace_partitions(quarantine_from_split(split), quarantine_root, ["batch_id"], fmt="json")
+    finally:
+        split.unpersist()

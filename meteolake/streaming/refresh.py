@@ -15,10 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from meteolake.functions.time import LOCAL_ZONE, batch_local_time
-from meteolake.operators.envelope import quarantine
 from meteolake.operators.readings import empty_to_null
 from meteolake.operators.reports import daily_reports
-from meteolake.operators.silver import bronze_to_silver_rows
 from meteolake.schemas import BRONZE, SILVER_COLUMNS
 from meteolake.sources import history
 from meteolake.sources import silver as silver_io
@@ -93,8 +91,7 @@ def touched_batch_ids(rows: DataFrame) -> list:
 
 def rebuild_silver(bronze: DataFrame, layout: Layout, zone: str = LOCAL_ZONE) -> None:
     """Clean ``bronze`` and replace its batches' silver and quarantine partitions."""
-    silver_io.write_silver(bronze_to_silver_rows(bronze, zone), layout.silver)
-    replace_partitions(quarantine(bronze), layout.quarantine, ["batch_id"], fmt="json")
+    silver_io.publish(bronze, layout.silver, layout.quarantine, zone)
 
 
 def refresh_reports(silver: DataFrame, layout: Layout) -> None:
