@@ -14,7 +14,6 @@ from meteolake.functions.time import LOCAL_ZONE
 from meteolake.operators import responses as R
 from meteolake.operators.readings import empty_to_null
 from meteolake.operators.reports import country_summary, pollution_ranking
-from meteolake.operators.silver import bronze_to_silver_rows
 from meteolake.schemas import SILVER_COLUMNS
 from meteolake.sources import bronze as bronze_io
 from meteolake.sources import gold, history, tables
@@ -84,14 +83,21 @@ def ingest_bronze(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
     Writes the envelopes as bronze JSON Lines, one folder per batch, and the
     skipped location-runs with the failing endpoint next to them. Returns
-    the paired runs (no endpoint key is ever part of the data).
+    the paired runs (no endpoint key is ever part of the data). The pairing
+    aggregate (one row per location-run) is persisted while both outputs
+    are written, so the answers are read and parsed once.
     """
+    from pyspark import StorageLevel
+
     root = out_dir or work_folder(spark, "ingest")
-    chosen = _chosen(spark, tables_dir)
-    locations = tables.read_locations(spark, tables_dir)
-    pairs = R.paired_runs(chosen, locations)
-    bronze_io.write_bronze(_bronze_rows(pairs, zone), root + "/bronze")
-    R.skipped_runs(chosen, locations).write.mode("overwrite").parquet(root + "/skipped")
+    chosen = _chosen(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        locations = tables.read_locations(spark, tables_dir)
+        pairs = R.paired_runs(chosen, locations)
+        bronze_io.write_bronze(_bronze_rows(pairs, zone), root + "/bronze")
+        R.skipped_runs(chosen, locations).write.mode("overwrite").parquet(root + "/skipped")
+    finally:
+        chosen.unpersist()
     return pairs
 
 
@@ -101,8 +107,9 @@ def hourly_run(spark: SparkSession, tables_dir: str, run_ts=None, out_dir: str |
     the country summary for the run's local date.
 
     ``run_ts`` defaults to the latest run in the weather answers. Stages run
-    in order and an error stops the later ones. Returns the run's country
-    summary (no rows when nothing was paired or nothing survived cleaning).
+    in order, each reading what the previous one wrote, and an error stops
+    the later ones. Returns the run's country summary (no rows when nothing
+    was paired or nothing survived cleaning).
     """
     weather = tables.weather_responses(spark, tables_dir)
     pollution = tables.pollution_responses(spark, tables_dir)
@@ -116,29 +123,21 @@ def hourly_run(spark: SparkSession, tables_dir: str, run_ts=None, out_dir: str |
     chosen = R.choose(weather.where(at_run), pollution.where(at_run))
     pairs = R.paired_runs(chosen, tables.read_locations(spark, tables_dir))
     bronze = R.dense_position(pairs.withColumn("raw", R.envelope_text(zone)), "location_id").select(
-        "record_seq",
-        "batch_id",
-        R.archive_file_name("run_ts").alias("file_name"),
-        F.col("ingestion_ts").alias("arrived_at"),
-        "raw",
+        "record_seq", "batch_id", R.archive_file_name("run_ts").alias("file_name"),
+        F.col("ingestion_ts").alias("arrived_at"), "raw",
     )
-    if bronze.isEmpty():
-        return empty
     bronze_io.write_bronze(bronze, root + "/bronze")
-    batch_id = bronze.select("batch_id").first()["batch_id"]
-    archived = bronze_io.read_bronze(spark, root + "/bronze").where(F.col("batch_id") == batch_id)
-    rows = bronze_to_silver_rows(archived, zone)
-    if rows.isEmpty():
+    archived = bronze_io.read_bronze(spark, root + "/bronze")
+    silver_io.publish(archived, root + "/silver", root + "/quarantine", zone)
+    silver = silver_io.read_silver(spark, root + "/silver")
+    first = silver.select("year", "month", "day", "batch_id").first()
+    if first is None:
         return empty
-    silver_io.write_silver(rows, root + "/silver")
-    silver = silver_io.read_silver(spark, root + "/silver").where(F.col("batch_id") == batch_id)
     loaded = empty_to_null(silver).select(*SILVER_COLUMNS, "batch_id")
     history.load_batches(loaded, root + "/history/table", root + "/history/ledger")
-    first = silver.select("year", "month", "day").first()
     report_date = "%04d-%02d-%02d" % (first["year"], first["month"], first["day"])
     report_rows = silver.withColumn("country", F.when(F.col("country") != "", F.col("country")))
     gold.write_report(pollution_ranking(report_rows), root + "/gold/ranking", report_date)
-    summary = country_summary(report_rows)
-    gold.write_report(summary, root + "/gold/summary", report_date)
+    gold.write_report(country_summary(report_rows), root + "/gold/summary", report_date)
     back = gold.read_report(spark, root + "/gold/summary", gold.SUMMARY_SCHEMA)
     return back.where(F.col("report_date") == F.lit(report_date).cast("date")).drop("report_date")
