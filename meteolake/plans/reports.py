@@ -176,9 +176,7 @@ def backfill_daily_reports(spark: SparkSession, tables_dir: str, out_dir: str |
     rows = distinct_readings(obs, [*DATE_KEYS, "city", "country", *SUMMARY_MEASURES])
     _, out = daily_reports(rows)
     root = out_dir or work_folder(spark, "daily_reports")
-    from meteolake.sources.lake import replace_partitions
-
-    replace_partitions(out, root + "/summary", ["report_date"], fmt="csv", header="true", escape='"')
+    gold.write_reports(out, root + "/summary")
     back = gold.read_report(spark, root + "/summary", gold.SUMMARY_SCHEMA)
     return back.select("report_date", "row_index", "country", *SUMMARY_MEASURES)
 

@@ -11,7 +11,14 @@ from pyspark.sql.types import DateType, IntegerType, StringType, DoubleType, Str
 from meteolake.schemas import RANKING_COLUMNS, SUMMARY_MEASURES
 from meteolake.sources.lake import replace_partitions
 
-_CSV = {"header": "true", "escape": '"'}
+# Header CSV with quotes escaped by doubling; the writer's default trimming
+# of leading and trailing white space is off, so text is kept as stored.
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 RANKING_SCHEMA = StructType(
     [
@@ -31,8 +38,14 @@ SUMMARY_SCHEMA = StructType(
 def write_report(df: DataFrame, root: str, report_date) -> None:
     """Publish ``df`` under ``report_date``, replacing that date's report."""
     dated = df.withColumn("report_date", F.lit(report_date).cast("date"))
-    replace_partitions(dated.coalesce(1), root, ["report_date"], fmt="csv", **_CSV)
+    replace_partitions(dated.coalesce(1), root, ["report_date"], fmt="csv", **CSV_OPTIONS)
+
+
+def write_reports(df: DataFrame, root: str) -> None:
+    """Publish rows that carry their own ``report_date``, replacing the
+    report of every date present."""
+    replace_partitions(df, root, ["report_date"], fmt="csv", **CSV_OPTIONS)
 
 
 def read_report(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**_CSV).csv(root)
+    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(root)

@@ -19,6 +19,8 @@ CSV_OPTIONS = {
     "escape": '"',
     "multiLine": "true",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 # NULL is written as an unquoted empty field and '' as a quoted one. The
 # reader would fold both into NULL while its null token is the empty string,

@@ -18,7 +18,7 @@ from meteolake.functions.time import LOCAL_ZONE, batch_local_time
 from meteolake.operators.readings import empty_to_null
 from meteolake.operators.reports import daily_reports
 from meteolake.schemas import BRONZE, SILVER_COLUMNS
-from meteolake.sources import history
+from meteolake.sources import gold, history
 from meteolake.sources import silver as silver_io
 from meteolake.sources.lake import replace_partitions
 from meteolake.sources.tables import path_exists
@@ -98,8 +98,8 @@ def refresh_reports(silver: DataFrame, layout: Layout) -> None:
     """Replace the ranking and summary of every local date in ``silver``
     (all batches of those dates), each from the date's newest batch."""
     ranking, summary = daily_reports(silver)
-    replace_partitions(ranking.coalesce(1), layout.ranking, ["report_date"], fmt="csv", header="true", escape='"')
-    replace_partitions(summary.coalesce(1), layout.summary, ["report_date"], fmt="csv", header="true", escape='"')
+    gold.write_reports(ranking, layout.ranking)
+    gold.write_reports(summary, layout.summary)
 
 
 def process_micro_batch(rows: DataFrame, epoch_id: int, layout: Layout, zone: str = LOCAL_ZONE) -> None:

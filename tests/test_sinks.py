@@ -67,3 +67,15 @@ def test_fully_filtered_batch_publishes_nothing(spark, tmp_path):
     silver = B.publish_silver(bronze, out)
     assert silver.count() == 0
     assert not os.path.exists(os.path.join(out, "silver", "year=2026"))
+
+
+def test_report_text_kept_as_stored(spark, tmp_path):
+    # Made-up summary rows: countries with surrounding spaces, a quote and a comma.
+    rows = spark.createDataFrame(
+        [(0, " CL ", 1.5), (1, 'A "B", C', None)], "row_index int, country string, temperature_c double"
+    )
+    gold.write_report(rows, str(tmp_path / "r"), "2026-01-20")
+    back = spark.read.options(**gold.CSV_OPTIONS).schema(
+        "row_index int, country string, temperature_c double, report_date date"
+    ).csv(str(tmp_path / "r"))
+    assert sorted(r["country"] for r in back.collect()) == [" CL ", 'A "B", C']
