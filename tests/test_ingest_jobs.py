@@ -171,3 +171,39 @@ def test_read_locations_yaml(spark, tmp_path):
     rows = read_locations_yaml(spark, str(tmp_path)).orderBy("location_id").collect()
     assert [tuple(r) for r in rows] == [(1, "Arica", -18.48, -70.31), (2, "  Santiago ", -33.45, None)]
     assert read_locations_yaml(spark, str(tmp_path / "absent")).count() == 0
+
+
+def test_hourly_run_matches_model(spark, tmp_path):
+    import numpy as np
+
+    d = "sf0.01"
+    weather, pollution = choose(read(d, "weather_responses")), choose(read(d, "pollution_responses"))
+    places = {r["location_id"]: r for r in read(d, "locations")}
+    run = max(k[1] for k in weather)
+    keys = sorted(k for k in set(weather) & set(pollution)
+                  if k[1] == run and weather[k][0] is not None and pollution[k][0] is not None and k[0] in places)
+    batch_id = run.strftime("%Y%m%dT%H%M%SZ")
+    bronze = []
+    for seq, key in enumerate(keys, start=1):
+        w, p = weather[key][0], pollution[key][0]
+        place = places[key[0]]
+        stamp = max(w["fetched_at"], p["fetched_at"]).replace(tzinfo=None) - timedelta(hours=3)
+        env = {"city_metadata": {"name": place["name"], "lat": place["lat"], "lon": place["lon"]},
+               "ingestion_timestamp": stamp.isoformat(),
+               "weather_raw_data": json.loads(w["body"]), "pollution_raw_data": json.loads(p["body"])}
+        bronze.append((seq, batch_id, json.dumps(env)))
+    _, _, kept = M.silver(bronze)
+    groups = defaultdict(list)
+    for r in kept:
+        if r["country"] not in (None, ""):
+            groups[r["country"]].append(r)
+    measures = ["temperature_c", "pm2_5_level", "pm10_level", "humidity_pct", "co_level", "no2_level", "o3_level"]
+    expected = []
+    for i, country in enumerate(sorted(groups)):
+        means = []
+        for m in measures:
+            vals = [r[m] for r in groups[country] if r[m] is not None]
+            means.append(float(np.rint(sum(vals) / len(vals) * 100) / 100) if vals else None)
+        expected.append((i, country, *means))
+    got = spark_rows(P.hourly_run(spark, tables_dir(d), out_dir=str(tmp_path)))
+    assert_same_rows(got, expected, cents=True)
