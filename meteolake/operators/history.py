@@ -228,3 +228,27 @@ __all__ = [
     "pollution_label_counts",
     "rolling_24h_pm25",
 ]
+
+
+def city_run_gaps(obs: DataFrame) -> DataFrame:
+    """Per city: published runs between its first and last reading in which
+    it has no reading, and its longest such stretch.
+
+    The distinct batch ids (one per hourly run) are numbered once; each
+    city's batches are then compared with their predecessor in that
+    numbering by a window over the city's own batches, so no city x batch
+    pairs are ever generated.
+    """
+    batches = obs.select("batch_id").distinct()
+    numbered = batches.withColumn("_run", F.row_number().over(Window.orderBy("batch_id")))
+    seen = obs.where(F.col("city").isNotNull()).select("city", "batch_id").distinct()
+    runs = seen.join(numbered, "batch_id")
+    w = Window.partitionBy("city").orderBy("_run")
+    gaps = runs.withColumn("_gap", F.coalesce(F.col("_run") - F.lag("_run").over(w) - 1, F.lit(0)))
+    return gaps.groupBy("city").agg(
+        F.min("batch_id").alias("first_batch"),
+        F.max("batch_id").alias("last_batch"),
+        F.count(F.lit(1)).alias("runs_with_reading"),
+        F.sum("_gap").cast("bigint").alias("missed_runs"),
+        F.max("_gap").cast("bigint").alias("longest_gap"),
+    )

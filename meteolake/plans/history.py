@@ -269,3 +269,19 @@ SELECT country, """ + ", ".join(
 ) + """
 FROM r WHERE country IS NOT NULL AND country <> '' GROUP BY country
 """
+
+
+def city_run_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city, runs missed between its first and last reading."""
+    return H.city_run_gaps(tables.observations(spark, tables_dir))
+
+
+CITY_RUN_GAPS_SQL = """
+WITH b AS (SELECT batch_id, row_number() OVER (ORDER BY batch_id) AS run FROM (SELECT DISTINCT batch_id FROM observations)),
+s AS (SELECT DISTINCT city, batch_id FROM observations WHERE city IS NOT NULL),
+r AS (SELECT s.city, s.batch_id, b.run FROM s JOIN b USING (batch_id)),
+g AS (SELECT *, coalesce(run - lag(run) OVER (PARTITION BY city ORDER BY run) - 1, 0) AS gap FROM r)
+SELECT city, min(batch_id) AS first_batch, max(batch_id) AS last_batch, count(*) AS runs_with_reading,
+       CAST(sum(gap) AS BIGINT) AS missed_runs, CAST(max(gap) AS BIGINT) AS longest_gap
+FROM g GROUP BY city
+"""

@@ -20,6 +20,7 @@ CASES = [
     (P.city_temperature_extremes, P.CITY_TEMPERATURE_EXTREMES_SQL),
     (P.country_month_trend, P.COUNTRY_MONTH_TREND_SQL),
     (P.duplicate_load_audit, P.DUPLICATE_LOAD_AUDIT_SQL),
+    (P.city_run_gaps, P.CITY_RUN_GAPS_SQL),
 ]
 
 
