@@ -252,3 +252,16 @@ def city_run_gaps(obs: DataFrame) -> DataFrame:
         F.sum("_gap").cast("bigint").alias("missed_runs"),
         F.max("_gap").cast("bigint").alias("longest_gap"),
     )
+
+
+def daily_aqi_distribution(obs: DataFrame, levels=(1, 2, 3, 4, 5)) -> DataFrame:
+    """Per local day and country: readings, and readings per AQI value the
+    endpoint reported (1 good ... 5 very poor), plus readings without one.
+    Null or empty countries count as 'Unknown'."""
+    rows = distinct_readings(obs, [*DATE_KEYS, "country", "aqi"])
+    country = F.when(valid_country(), F.col("country")).otherwise(F.lit("Unknown"))
+    counts = [F.count(F.when(F.col("aqi") == level, True)).alias(f"aqi_{level}") for level in levels]
+    missing = F.count(F.when(~F.col("aqi").isin(list(levels)) | F.col("aqi").isNull(), True)).alias("aqi_other")
+    return rows.withColumn("country", country).groupBy(*DATE_KEYS, "country").agg(
+        F.count(F.lit(1)).alias("readings"), *counts, missing
+    )

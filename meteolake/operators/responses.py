@@ -186,3 +186,27 @@ def run_coverage(chosen: DataFrame, locations: DataFrame) -> DataFrame:
     ).withColumn("batch_id", utc_batch_id("run_ts")).select(
         "batch_id", "run_ts", "locations", "paired", "weather_failed", "pollution_failed", "both_failed", "retried"
     )
+
+
+def stale_locations(chosen: DataFrame, locations: DataFrame, min_runs: int = 3) -> DataFrame:
+    """Listed places whose latest paired answer (both endpoints usable) is
+    at least ``min_runs`` runs older than the latest run, or that were never
+    paired.
+
+    Runs are numbered once over the distinct run times (one row per hour);
+    each place keeps only its latest paired run number, so no place x run
+    pairs are built.
+    """
+    runs = chosen.select("run_ts").distinct()
+    numbered = runs.withColumn("_run", F.row_number().over(Window.orderBy("run_ts")))
+    latest = numbered.agg(F.max("_run").alias("m")).first()["m"] or 0
+    paired = chosen.where(F.col("weather").isNotNull() & F.col("pollution").isNotNull())
+    last = paired.join(numbered, "run_ts").groupBy("location_id").agg(
+        F.max("_run").alias("_last"), F.max("run_ts").alias("last_paired_run")
+    )
+    listed = locations.select("location_id", "name").join(last, "location_id", "left")
+    since = (F.lit(latest) - F.col("_last")).cast("bigint")
+    out = listed.withColumn("runs_since", since)
+    return out.where(F.col("_last").isNull() | (F.col("runs_since") >= F.lit(min_runs))).select(
+        "location_id", "name", "last_paired_run", "runs_since"
+    )

@@ -285,3 +285,19 @@ SELECT city, min(batch_id) AS first_batch, max(batch_id) AS last_batch, count(*)
        CAST(sum(gap) AS BIGINT) AS missed_runs, CAST(max(gap) AS BIGINT) AS longest_gap
 FROM g GROUP BY city
 """
+
+
+def daily_aqi_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings per reported AQI value, per local day and country."""
+    return H.daily_aqi_distribution(tables.observations(spark, tables_dir))
+
+
+DAILY_AQI_DISTRIBUTION_SQL = _READINGS + """
+SELECT year, month, day, CASE WHEN country IS NULL OR country = '' THEN 'Unknown' ELSE country END AS country,
+  count(*) AS readings,
+  count(*) FILTER (WHERE aqi = 1) AS aqi_1, count(*) FILTER (WHERE aqi = 2) AS aqi_2,
+  count(*) FILTER (WHERE aqi = 3) AS aqi_3, count(*) FILTER (WHERE aqi = 4) AS aqi_4,
+  count(*) FILTER (WHERE aqi = 5) AS aqi_5,
+  count(*) FILTER (WHERE aqi IS NULL OR aqi NOT IN (1, 2, 3, 4, 5)) AS aqi_other
+FROM r GROUP BY ALL
+"""

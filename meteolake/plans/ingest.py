@@ -141,3 +141,8 @@ def hourly_run(spark: SparkSession, tables_dir: str, run_ts=None, out_dir: str |
     gold.write_report(country_summary(report_rows), root + "/gold/summary", report_date)
     back = gold.read_report(spark, root + "/gold/summary", gold.SUMMARY_SCHEMA)
     return back.where(F.col("report_date") == F.lit(report_date).cast("date")).drop("report_date")
+
+
+def stale_locations(spark: SparkSession, tables_dir: str, min_runs: int = 3) -> DataFrame:
+    """Listed places not paired in the last ``min_runs`` runs, or never."""
+    return R.stale_locations(_chosen(spark, tables_dir), tables.read_locations(spark, tables_dir), min_runs)

@@ -21,6 +21,7 @@ CASES = [
     (P.country_month_trend, P.COUNTRY_MONTH_TREND_SQL),
     (P.duplicate_load_audit, P.DUPLICATE_LOAD_AUDIT_SQL),
     (P.city_run_gaps, P.CITY_RUN_GAPS_SQL),
+    (P.daily_aqi_distribution, P.DAILY_AQI_DISTRIBUTION_SQL),
 ]
 
 

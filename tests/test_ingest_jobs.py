@@ -207,3 +207,22 @@ def test_hourly_run_matches_model(spark, tmp_path):
         expected.append((i, country, *means))
     got = spark_rows(P.hourly_run(spark, tables_dir(d), out_dir=str(tmp_path)))
     assert_same_rows(got, expected, cents=True)
+
+
+def test_stale_locations(spark, case):
+    d, weather, pollution, locations = case
+    runs = sorted({k[1] for k in weather} | {k[1] for k in pollution})
+    number = {run: i + 1 for i, run in enumerate(runs)}
+    last = {}
+    for key in set(weather) & set(pollution):
+        if weather[key][0] is not None and pollution[key][0] is not None:
+            last[key[0]] = max(last.get(key[0], 0), number[key[1]])
+    expected = set()
+    for r in locations:
+        lid = r["location_id"]
+        if lid not in last:
+            expected.add((lid, None))
+        elif len(runs) - last[lid] >= 3:
+            expected.add((lid, len(runs) - last[lid]))
+    got = {(r["location_id"], r["runs_since"]) for r in P.stale_locations(spark, tables_dir(d)).collect()}
+    assert got == expected
