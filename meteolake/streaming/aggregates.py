@@ -89,7 +89,19 @@ def read_reject_counts(spark: SparkSession, root: str) -> DataFrame:
 # --- partials rebuilt per touched batch ----------------------------------
 
 
-def _partials_job(spark, source, root, max_files_per_trigger, zone, partial_fn, name):
+def _read_partials(spark, path, batch_ids=None):
+    if not path_exists(spark, path):
+        return None
+    partials = spark.read.parquet(path)
+    if batch_ids is not None:
+        partials = partials.where(F.col("batch_id").isin(list(batch_ids)))
+    return partials
+
+
+def _partials_job(spark, source, root, max_files_per_trigger, zone, partial_fn, name, key_fn, publish_fn):
+    """Run a stream that keeps per-batch partial results under
+    ``root/<name>_partials`` and republishes the result rows of every key a
+    trigger touched (keys of the touched batches before and after)."""
     layout = Layout(root)
     path = f"{root}/{name}_partials"
 
@@ -98,9 +110,12 @@ def _partials_job(spark, source, root, max_files_per_trigger, zone, partial_fn,
         if not ids:
             return
         archive_epoch(rows, layout, epoch_id)
+        before = _read_partials(spark, path, ids)
+        keys = set() if before is None else {tuple(r) for r in key_fn(before).distinct().collect()}
         cleaned = bronze_to_silver_rows(archived_batches(spark, layout, ids), zone)
-        partial = partial_fn(cleaned)
-        replace_partitions(partial, path, ["batch_id"])
+        replace_partitions(partial_fn(cleaned), path, ["batch_id"])
+        keys |= {tuple(r) for r in key_fn(_read_partials(spark, path, ids)).distinct().collect()}
+        publish_fn(_read_partials(spark, path), sorted(keys, key=repr))
 
     _run(bronze_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(process), layout.checkpoint + "/" + name)
     return path
@@ -116,11 +131,7 @@ def _country_hour_partials(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def hourly_by_country(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Per country and hour of processed_timestamp: cleaned readings and
-    mean PM2.5, late rows included."""
-    path = _partials_job(spark, source, root, max_files_per_trigger, zone, _country_hour_partials, "country_hour")
-    partials = spark.read.parquet(path)
+def _merge_country_hours(partials: DataFrame) -> DataFrame:
     merged = partials.groupBy("country", "window_start").agg(
         F.sum("readings").alias("readings"),
         (F.sum("pm_sum") / F.sum("pm_n")).alias("mean_pm2_5"),
@@ -134,7 +145,30 @@ def hourly_by_country(spark: SparkSession, source: str, root: str, max_files_per
     )
 
 
+def hourly_by_country(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Per country and hour of processed_timestamp: cleaned readings and
+    mean PM2.5, late rows included. After every trigger the windows of the
+    touched days are rewritten in ``root/country_hour`` (one partition per
+    day of window start)."""
+    result = f"{root}/country_hour"
+    window_day = F.to_date("window_start")
+
+    def keys(partials: DataFrame) -> DataFrame:
+        return partials.select(window_day.alias("d"))
+
+    def publish(partials: DataFrame, days) -> None:
+        wanted = [d[0] for d in days]
+        rows = _merge_country_hours(partials.where(window_day.isin(wanted))).withColumn("window_day", window_day)
+        replace_partitions(rows, result, ["window_day"])
+
+    _partials_job(spark, source, root, max_files_per_trigger, zone, _country_hour_partials, "country_hour", keys, publish)
+    if not path_exists(spark, result):
+        return spark.createDataFrame([], "country string, window_start timestamp_ntz, window_end timestamp_ntz, readings bigint, mean_pm2_5 double")
+    return spark.read.parquet(result).select("country", "window_start", "window_end", "readings", "mean_pm2_5")
+
+
 _LATEST = ["processed_timestamp", "batch_id", "record_seq", "temperature_c", "pm2_5_level"]
+CITY_BUCKETS = 16
 
 
 def _city_partials(cleaned: DataFrame) -> DataFrame:
@@ -142,17 +176,35 @@ def _city_partials(cleaned: DataFrame) -> DataFrame:
     return cleaned.where(F.col("city").isNotNull()).groupBy("batch_id", "city").agg(best)
 
 
+def _bucket(city="city"):
+    return F.pmod(F.xxhash64(F.col(city)), F.lit(CITY_BUCKETS)).cast("int")
+
+
 def latest_by_city(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None, zone: str = LOCAL_ZONE) -> DataFrame:
     """Each city's latest cleaned reading; a late row wins only when it is
-    later by (processed_timestamp, batch_id, record_seq)."""
-    path = _partials_job(spark, source, root, max_files_per_trigger, zone, _city_partials, "city_latest")
-    partials = spark.read.parquet(path)
-    latest = partials.groupBy("city").agg(F.max("best").alias("m"))
-    return latest.select(
-        "city",
-        F.col("m.batch_id").alias("batch_id"),
-        F.col("m.record_seq").alias("record_seq"),
-        F.col("m.processed_timestamp").alias("processed_timestamp"),
-        F.col("m.temperature_c").alias("temperature_c"),
-        F.col("m.pm2_5_level").alias("pm2_5_level"),
-    )
+    later by (processed_timestamp, batch_id, record_seq). The result is a
+    table keyed by city (hash-bucketed); each trigger rewrites only the
+    buckets of the cities it touched."""
+    result = f"{root}/city_latest"
+
+    def keys(partials: DataFrame) -> DataFrame:
+        return partials.select(_bucket().alias("b"))
+
+    def publish(partials: DataFrame, buckets) -> None:
+        wanted = [b[0] for b in buckets]
+        touched = partials.where(_bucket().isin(wanted))
+        latest = touched.groupBy("city").agg(F.max("best").alias("m"))
+        rows = latest.select(
+            "city",
+            F.col("m.batch_id").alias("batch_id"),
+            F.col("m.record_seq").alias("record_seq"),
+            F.col("m.processed_timestamp").alias("processed_timestamp"),
+            F.col("m.temperature_c").alias("temperature_c"),
+            F.col("m.pm2_5_level").alias("pm2_5_level"),
+        ).withColumn("bucket", _bucket())
+        replace_partitions(rows, result, ["bucket"])
+
+    _partials_job(spark, source, root, max_files_per_trigger, zone, _city_partials, "city_latest", keys, publish)
+    if not path_exists(spark, result):
+        return spark.createDataFrame([], "city string, batch_id string, record_seq bigint, processed_timestamp timestamp_ntz, temperature_c double, pm2_5_level double")
+    return spark.read.parquet(result).select("city", "batch_id", "record_seq", "processed_timestamp", "temperature_c", "pm2_5_level")
