@@ -20,7 +20,11 @@ def data_root() -> str:
 
 
 def tables_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
+    """A tables folder below TEST_DATA_DIR; tests skip when it is absent."""
+    path = os.path.join(data_root(), name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {name} tables under TEST_DATA_DIR")
+    return path
 
 
 @pytest.fixture(scope="session")
