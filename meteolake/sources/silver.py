@@ -72,3 +72,35 @@ def publish(bronze: DataFrame, silver_root: str, quarantine_root: str, zone: str
         replace_partitions(quarantine_from_split(split), quarantine_root, ["batch_id"], fmt="json")
     finally:
         split.unpersist()
+
+
+def read_day(spark: SparkSession, root: str, date=None) -> DataFrame:
+    """Silver rows of the newest batch of one local date ``(year, month,
+    day)``, by default the newest date present. Only that day's folder is
+    listed and only its newest batch folder is read; a missing date gives no
+    rows."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def children(path: str, prefix: str):
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        if not fs.exists(p):
+            return []
+        names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+        return sorted(n[len(prefix):] for n in names if n.startswith(prefix))
+
+    if date is None:
+        years = children(root, "year=")
+        if not years:
+            return spark.createDataFrame([], SILVER_WITH_KEYS)
+        year = max(years, key=int)
+        month = max(children(f"{root}/year={year}", "month="), key=int)
+        day = max(children(f"{root}/year={year}/month={month}", "day="), key=int)
+        date = (int(year), int(month), int(day))
+    year, month, day = date
+    day_path = f"{root}/year={year}/month={month:02d}/day={day:02d}"
+    batches = children(day_path, "batch_id=")
+    if not batches:
+        return spark.createDataFrame([], SILVER_WITH_KEYS)
+    return read_silver(spark, [f"{day_path}/batch_id={max(batches)}"], base=root)

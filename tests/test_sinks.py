@@ -79,3 +79,14 @@ def test_report_text_kept_as_stored(spark, tmp_path):
         "row_index int, country string, temperature_c double, report_date date"
     ).csv(str(tmp_path / "r"))
     assert sorted(r["country"] for r in back.collect()) == [" CL ", 'A "B", C']
+
+
+def test_read_day_reads_newest_batch_of_date(spark, tmp_path):
+    from meteolake.sources import silver as S
+
+    silver = B.backfill_silver(spark, tables_dir("sf0.01"), str(tmp_path / "lake"))
+    newest = silver.agg(F.max(F.struct("year", "month", "day", "batch_id")).alias("m")).first()["m"]
+    got = S.read_day(spark, str(tmp_path / "lake" / "silver"))
+    assert {r["batch_id"] for r in got.collect()} == {newest["batch_id"]}
+    assert got.count() == silver.where(F.col("batch_id") == newest["batch_id"]).count()
+    assert S.read_day(spark, str(tmp_path / "lake" / "silver"), (1999, 1, 1)).count() == 0
