@@ -10,10 +10,11 @@ over HTTP is :func:`meteolake.sources.http.fetch_endpoint`.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.functions.time import LOCAL_ZONE
+from meteolake.functions.time import LOCAL_ZONE, batch_local_time
 from meteolake.operators import responses as R
 from meteolake.operators.readings import empty_to_null
-from meteolake.operators.reports import country_summary, pollution_ranking
+from meteolake.operators.reports import country_summary
+from meteolake.plans.reports import publish_daily_reports
 from meteolake.schemas import SILVER_COLUMNS
 from meteolake.sources import bronze as bronze_io
 from meteolake.sources import gold, history, tables
@@ -126,23 +127,15 @@ def hourly_run(spark: SparkSession, tables_dir: str, run_ts=None, out_dir: str |
         "record_seq", "batch_id", R.archive_file_name("run_ts").alias("file_name"),
         F.col("ingestion_ts").alias("arrived_at"), "raw",
     )
+    keys = spark.range(1).select(R.utc_batch_id(F.lit(run_ts)).alias("b"))
+    keys = keys.select("b", batch_local_time("b", zone).alias("t")).first()
+    date = (keys["t"].year, keys["t"].month, keys["t"].day)
     bronze_io.write_bronze(bronze, root + "/bronze")
-    archived = bronze_io.read_bronze(spark, root + "/bronze")
+    archived = bronze_io.read_bronze(spark, root + "/bronze").where(F.col("batch_id") == F.lit(keys["b"]))
     silver_io.publish(archived, root + "/silver", root + "/quarantine", zone)
-    silver = silver_io.read_silver(spark, root + "/silver")
-    first = silver.select("year", "month", "day", "batch_id").first()
-    if first is None:
+    rows = silver_io.read_batch(spark, root + "/silver", date, keys["b"])
+    if rows.isEmpty():
         return empty
-    loaded = empty_to_null(silver).select(*SILVER_COLUMNS, "batch_id")
-    history.load_batches(loaded, root + "/history/table", root + "/history/ledger")
-    report_date = "%04d-%02d-%02d" % (first["year"], first["month"], first["day"])
-    report_rows = silver.withColumn("country", F.when(F.col("country") != "", F.col("country")))
-    gold.write_report(pollution_ranking(report_rows), root + "/gold/ranking", report_date)
-    gold.write_report(country_summary(report_rows), root + "/gold/summary", report_date)
-    back = gold.read_report(spark, root + "/gold/summary", gold.SUMMARY_SCHEMA)
-    return back.where(F.col("report_date") == F.lit(report_date).cast("date")).drop("report_date")
-
-
-def stale_locations(spark: SparkSession, tables_dir: str, min_runs: int = 3) -> DataFrame:
-    """Listed places not paired in the last ``min_runs`` runs, or never."""
-    return R.stale_locations(_chosen(spark, tables_dir), tables.read_locations(spark, tables_dir), min_runs)
+    history.load_batches(empty_to_null(rows).select(*SILVER_COLUMNS, "batch_id"), root + "/history/table", root + "/history/ledger")
+    publish_daily_reports(spark, root + "/silver", root + "/gold", date)
+    return country_summary(rows.withColumn("country", F.when(F.col("country") != "", F.col("country"))))

@@ -405,3 +405,36 @@ SELECT (SELECT make_date(year, month, day) FROM observations WHERE batch_id = (S
        CAST(row_number() OVER (ORDER BY country) - 1 AS INTEGER) AS row_index, country, {_ROUNDED}
 FROM b WHERE country IS NOT NULL GROUP BY country
 """
+
+
+# --- the same steps over a silver lake -----------------------------------
+
+
+def load_silver_day(spark: SparkSession, silver_root: str, history_dir: str, date=None) -> DataFrame:
+    """Load the newest silver batch of a local date (default: the newest)
+    from a silver lake into the history table, once, with a ledger row.
+    Returns the ledger rows written (none when the date has no batch)."""
+    from meteolake.sources import silver as silver_io
+
+    rows = silver_io.read_day(spark, silver_root, date)
+    if rows.isEmpty():
+        return spark.createDataFrame([], history.LEDGER_SCHEMA)
+    loaded = empty_to_null(rows).select(*_HISTORY_COLUMNS)
+    return history.load_batches(loaded, history_dir + "/table", history_dir + "/ledger")
+
+
+def publish_daily_reports(spark: SparkSession, silver_root: str, gold_root: str, date=None):
+    """Write the pollution ranking and the country summary of a local date
+    (default: the newest) from that date's newest silver batch, replacing
+    the date's earlier reports. Returns the report date, or None."""
+    from meteolake.sources import silver as silver_io
+
+    rows = silver_io.read_day(spark, silver_root, date)
+    first = rows.select("year", "month", "day").first()
+    if first is None:
+        return None
+    report_date = "%04d-%02d-%02d" % (first["year"], first["month"], first["day"])
+    report_rows = _report_rows(rows)
+    gold.write_report(rank_pollution(report_rows), gold_root + "/ranking", report_date)
+    gold.write_report(summarise(report_rows), gold_root + "/summary", report_date)
+    return report_date

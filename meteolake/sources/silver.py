@@ -99,8 +99,16 @@ def read_day(spark: SparkSession, root: str, date=None) -> DataFrame:
         day = max(children(f"{root}/year={year}/month={month}", "day="), key=int)
         date = (int(year), int(month), int(day))
     year, month, day = date
-    day_path = f"{root}/year={year}/month={month:02d}/day={day:02d}"
-    batches = children(day_path, "batch_id=")
+    batches = children(f"{root}/year={year}/month={month:02d}/day={day:02d}", "batch_id=")
     if not batches:
         return spark.createDataFrame([], SILVER_WITH_KEYS)
-    return read_silver(spark, [f"{day_path}/batch_id={max(batches)}"], base=root)
+    return read_batch(spark, root, date, max(batches))
+
+
+def read_batch(spark: SparkSession, root: str, date, batch_id: str) -> DataFrame:
+    """Silver rows of one batch of a local date, reading only its folder."""
+    year, month, day = date
+    path = f"{root}/year={year}/month={month:02d}/day={day:02d}/batch_id={batch_id}"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], SILVER_WITH_KEYS)
+    return read_silver(spark, [path], base=root)
