@@ -41,11 +41,6 @@ def is_object(v, path: str = "$") -> Column:
     return F.try_variant_get(as_col(v), path, _OBJECT_PROBE).isNotNull()
 
 
-def object_size(v, path: str = "$") -> Column:
-    """Number of keys of the object at ``path``; NULL when it is not an object."""
-    return F.size(F.try_variant_get(as_col(v), path, "map<string,variant>"))
-
-
 def path_text(v, path: str) -> Column:
     """The value at ``path`` as text: strings unchanged, numbers and booleans
     spelled out; NULL for an absent path or a JSON null."""
