@@ -4,15 +4,15 @@ Bronze rows arrive in any order: a batch can be spread over several
 micro-batches and rows can arrive a day late. Cleaning deduplicates within a
 whole batch, so a micro-batch is used only to learn which batch ids it
 touched; those batches are then rebuilt whole from the bronze archive kept by
-the stream itself. Every write replaces what it writes (the epoch's archive
-folder, the batches' silver and history partitions, the dates' reports), so a
-micro-batch replayed after a failure leaves the same result: the job is
-idempotent per epoch, and the checkpoint makes it resume without loss.
+the stream itself. The archive is appended to and read back without repeats
+(by ``record_seq``); every other write replaces what it writes (the batches'
+silver and history partitions, the dates' reports). A micro-batch replayed
+after a failure therefore leaves the same result, and the checkpoint makes
+the job resume without loss.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from meteolake.functions.time import LOCAL_ZONE, batch_local_time
 from meteolake.operators.readings import empty_to_null
@@ -23,8 +23,6 @@ from meteolake.sources import silver as silver_io
 from meteolake.sources.lake import replace_partitions
 from meteolake.sources.tables import path_exists
 
-ARCHIVE_SCHEMA = StructType(BRONZE.fields + [StructField("epoch", LongType(), True)])
-
 
 class Layout:
     """Folders written by the refresh under one root."""
@@ -50,10 +48,13 @@ def bronze_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
 
 
 def archive_epoch(rows: DataFrame, layout: Layout, epoch_id: int) -> None:
-    """Keep a micro-batch's rows in the archive under
-    ``batch_id=.../epoch=...``; a replayed epoch replaces its own folders."""
-    tagged = rows.select(*BRONZE.fieldNames()).withColumn("epoch", F.lit(epoch_id).cast("bigint"))
-    replace_partitions(tagged, layout.archive, ["batch_id", "epoch"], fmt="json")
+    """Append a micro-batch's rows to the archive, one folder per batch id.
+
+    The folders stay bounded by the number of batches (hours). An epoch
+    replayed after a failure appends its rows again; readers drop those
+    repeats by ``record_seq``, which is unique per bronze row.
+    """
+    rows.select(*BRONZE.fieldNames()).write.mode("append").partitionBy("batch_id").json(layout.archive)
 
 
 def archived_batches(spark: SparkSession, layout: Layout, batch_ids) -> DataFrame:
@@ -63,7 +64,7 @@ def archived_batches(spark: SparkSession, layout: Layout, batch_ids) -> DataFram
     paths = [p for p in paths if path_exists(spark, p)]
     if not paths:
         return spark.createDataFrame([], BRONZE)
-    rows = spark.read.schema(ARCHIVE_SCHEMA).option("basePath", layout.archive).json(paths)
+    rows = spark.read.schema(BRONZE).option("basePath", layout.archive).json(paths)
     return rows.dropDuplicates(["record_seq"]).select(*BRONZE.fieldNames())
 
 
