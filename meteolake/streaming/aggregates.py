@@ -2,8 +2,8 @@
 
 ``reject_counts`` is a plain stateful streaming aggregation: per batch, rows
 and rejected rows, kept in Spark's checkpointed state store; each trigger's
-updated totals are written to a per-epoch folder and the latest total per
-batch is the result.
+updated totals are upserted into a table keyed by batch (hash buckets), so
+the table holds one row per batch however many triggers ran.
 
 ``hourly_by_country`` and ``latest_by_city`` depend on cleaned rows, which
 need whole batches (deduplication), so they share the refresh design: the
@@ -16,7 +16,7 @@ trigger touched.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from meteolake.functions.time import LOCAL_ZONE
 from meteolake.operators.envelope import classify, quarantine
@@ -37,6 +37,7 @@ COUNT_SCHEMA = StructType(
         StructField("rows", LongType(), True),
         StructField("rejected", LongType(), True),
         StructField("epoch", LongType(), True),
+        StructField("bucket", IntegerType(), True),
     ]
 )
 
@@ -51,23 +52,33 @@ def _run(query_builder, checkpoint: str) -> None:
 
 def reject_counts(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per batch: bronze rows, accepted and rejected, counted as rows arrive.
-    Rejected envelopes go to a quarantine folder per epoch."""
+    Rejected envelopes are appended to a quarantine partitioned by batch (a
+    replayed trigger may append a row twice; it carries its record_seq)."""
     layout = Layout(root)
+    path = f"{root}/counts"
     stream = bronze_stream(spark, source, max_files_per_trigger)
     counts = classify(stream).groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(~F.col("accepted"), True)).alias("rejected"),
     )
 
-    def write(updated: DataFrame, epoch_id: int) -> None:
-        updated.withColumn("epoch", F.lit(epoch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{root}/counts/epoch_id={epoch_id}"
-        )
+    def upsert(updated: DataFrame, epoch_id: int) -> None:
+        fresh = updated.withColumns({"epoch": F.lit(epoch_id).cast("bigint"), "bucket": _bucket("batch_id")})
+        buckets = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
+        if not buckets:
+            return
+        merged = fresh
+        if path_exists(spark, path):
+            current = spark.read.schema(COUNT_SCHEMA).parquet(path).where(F.col("bucket").isin(buckets))
+            merged = current.unionByName(fresh)
+        latest = merged.groupBy("batch_id").agg(F.max_by(F.struct("rows", "rejected", "epoch", "bucket"), "epoch").alias("t"))
+        rows = latest.select("batch_id", "t.rows", "t.rejected", "t.epoch", "t.bucket").checkpoint()
+        replace_partitions(rows, path, ["bucket"])
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(write), layout.checkpoint + "/counts")
+    _run(counts.writeStream.outputMode("update").foreachBatch(upsert), layout.checkpoint + "/counts")
 
     def write_quarantine(rows: DataFrame, epoch_id: int) -> None:
-        quarantine(rows).write.mode("overwrite").json(f"{layout.quarantine}/epoch_id={epoch_id}")
+        quarantine(rows).write.mode("append").partitionBy("batch_id").json(layout.quarantine)
 
     _run(bronze_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(write_quarantine), layout.checkpoint + "/quarantine")
     return read_reject_counts(spark, root)
@@ -75,15 +86,9 @@ def reject_counts(spark: SparkSession, source: str, root: str, max_files_per_tri
 
 def read_reject_counts(spark: SparkSession, root: str) -> DataFrame:
     if not path_exists(spark, f"{root}/counts"):
-        return spark.createDataFrame([], COUNT_SCHEMA).select("batch_id", "rows", F.lit(0).alias("accepted"), "rejected")
-    updates = spark.read.schema(COUNT_SCHEMA).parquet(f"{root}/counts")
-    latest = updates.groupBy("batch_id").agg(F.max_by(F.struct("rows", "rejected"), "epoch").alias("t"))
-    return latest.select(
-        "batch_id",
-        F.col("t.rows").alias("rows"),
-        (F.col("t.rows") - F.col("t.rejected")).alias("accepted"),
-        F.col("t.rejected").alias("rejected"),
-    )
+        return spark.createDataFrame([], "batch_id string, rows bigint, accepted bigint, rejected bigint")
+    counts = spark.read.schema(COUNT_SCHEMA).parquet(f"{root}/counts")
+    return counts.select("batch_id", "rows", (F.col("rows") - F.col("rejected")).alias("accepted"), "rejected")
 
 
 # --- partials rebuilt per touched batch ----------------------------------
@@ -168,7 +173,7 @@ def hourly_by_country(spark: SparkSession, source: str, root: str, max_files_per
 
 
 _LATEST = ["processed_timestamp", "batch_id", "record_seq", "temperature_c", "pm2_5_level"]
-CITY_BUCKETS = 16
+KEY_BUCKETS = 16
 
 
 def _city_partials(cleaned: DataFrame) -> DataFrame:
@@ -176,8 +181,9 @@ def _city_partials(cleaned: DataFrame) -> DataFrame:
     return cleaned.where(F.col("city").isNotNull()).groupBy("batch_id", "city").agg(best)
 
 
-def _bucket(city="city"):
-    return F.pmod(F.xxhash64(F.col(city)), F.lit(CITY_BUCKETS)).cast("int")
+def _bucket(key="city"):
+    """Hash bucket of a key column, for tables upserted by key."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(KEY_BUCKETS)).cast("int")
 
 
 def latest_by_city(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None, zone: str = LOCAL_ZONE) -> DataFrame:
