@@ -16,6 +16,7 @@ def one(spark, expr, value, dtype="string"):
 
 
 def test_two_row_dirty_frame(spark):
+    # Two made-up readings with padded text, numeric text and a null country.
     rows = [
         (0, "b1", "  Concepcion  ", "15.5", "80", "10", None, "heavy rain", "2026-01-20 12:00:00"),
         (1, "b1", "Santiago", "25.0", "60", "5", "CL", "Clear", "2026-01-20 12:00:00"),
@@ -36,7 +37,7 @@ def test_two_row_dirty_frame(spark):
 
 
 def test_dedup_before_validation(spark):
-    # Same key: an invalid first row and a valid second row are both lost.
+    # Made-up readings. Same key: an invalid first row and a valid second row are both lost.
     rows = [(1, "b", " Lima", "99", "2026-01-01 00:00:00"), (2, "b", "Lima", "20", "2026-01-01 00:00:00"),
             (3, "b", "LIMA", "20", "2026-01-01 00:00:00"), (4, "b", None, "10", "2026-01-01 00:00:00"),
             (5, "b", None, "11", "2026-01-01 00:00:00")]

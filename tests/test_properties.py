@@ -23,6 +23,7 @@ _row = st.tuples(_city, _temp, _stamp, st.sampled_from(["20260120T120000Z", "202
 
 
 def _bronze(spark, rows, partitions):
+    # Envelopes made up for the test from the generated fields.
     data = []
     for seq, (city, temp, stamp, batch) in enumerate(rows, start=1):
         env = {"city_metadata": {"name": city}, "weather_raw_data": {"main": {"temp": temp}, "sys": {"country": None}}}
