@@ -137,10 +137,27 @@ def bronze_to_silver(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return publish_silver(bronze.where(F.col("batch_id") == F.lit(newest)), out)
 
 
-def backfill_silver(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild silver from every bronze batch, each batch cleaned on its own."""
+def backfill_silver(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    first_batch: str | None = None,
+    last_batch: str | None = None,
+) -> DataFrame:
+    """Rebuild silver from every bronze batch, each batch cleaned on its own.
+
+    Batches are independent, so a very large history can be rebuilt in
+    chunks: ``first_batch`` and ``last_batch`` (inclusive batch ids) limit
+    the run, and the range filter reaches the scan. Returns the silver
+    folder's content.
+    """
     out = out_dir or work_folder(spark, "silver")
-    return publish_silver(_bronze(spark, tables_dir), out)
+    bronze = _bronze(spark, tables_dir)
+    if first_batch is not None:
+        bronze = bronze.where(F.col("batch_id") >= F.lit(first_batch))
+    if last_batch is not None:
+        bronze = bronze.where(F.col("batch_id") <= F.lit(last_batch))
+    return publish_silver(bronze, out)
 
 
 def write_silver(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -90,3 +90,14 @@ def test_read_day_reads_newest_batch_of_date(spark, tmp_path):
     assert {r["batch_id"] for r in got.collect()} == {newest["batch_id"]}
     assert got.count() == silver.where(F.col("batch_id") == newest["batch_id"]).count()
     assert S.read_day(spark, str(tmp_path / "lake" / "silver"), (1999, 1, 1)).count() == 0
+
+
+def test_backfill_in_chunks_equals_one_run(spark, tmp_path):
+    whole = B.backfill_silver(spark, tables_dir("sf0.001"), str(tmp_path / "whole"))
+    ids = sorted(r["batch_id"] for r in whole.select("batch_id").distinct().collect())
+    middle = ids[len(ids) // 2]
+    chunked = str(tmp_path / "chunked")
+    B.backfill_silver(spark, tables_dir("sf0.001"), chunked, last_batch=middle)
+    both = B.backfill_silver(spark, tables_dir("sf0.001"), chunked, first_batch=middle)
+    assert both.count() == whole.count()
+    assert both.exceptAll(whole).count() == 0
