@@ -293,7 +293,7 @@ def pending_batches(obs: DataFrame, load_log: DataFrame, ledger: DataFrame | Non
     done = load_log.where(F.col("outcome") == F.lit("ok")).select("batch_id")
     if ledger is not None:
         done = done.unionByName(ledger.where(F.col("outcome") == F.lit("ok")).select("batch_id"))
-    rows = distinct_readings(obs, SILVER_COLUMNS).join(done, "batch_id", "left_anti")
+    rows = distinct_readings(obs.join(done, "batch_id", "left_anti"), SILVER_COLUMNS)
     return empty_to_null(rows).select(*_HISTORY_COLUMNS)
 
 

@@ -48,16 +48,29 @@ def load_batches(rows: DataFrame, history_path: str, ledger_path: str) -> DataFr
     """Write ``rows`` (history columns) into the history, one partition per
     batch, then add an ``ok`` ledger row per batch with its row count.
 
-    Returns the ledger rows written (batch_id, rows, outcome, loaded_at).
+    The batch ids written are observed during the write itself, so the
+    input is evaluated once; the counts are read back from just those
+    partitions. Returns the ledger rows written (batch_id, rows, outcome,
+    loaded_at, run_id).
     """
+    from pyspark.sql import Observation
+
+    from py4j.protocol import Py4JJavaError
+
     spark = rows.sparkSession
     rows = rows.select(*[f.name for f in HISTORY_SCHEMA.fields])
-    replace_partitions(rows, history_path, ["batch_id"])
-    loaded = read_history(spark, history_path).join(
-        rows.select("batch_id").distinct(), "batch_id", "left_semi"
-    )
-    counts = loaded.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
+    seen = Observation("loaded_batches")
+    replace_partitions(rows.observe(seen, F.collect_set("batch_id").alias("ids")), history_path, ["batch_id"])
+    try:
+        ids = sorted(seen.get.get("ids") or [])
+    except Py4JJavaError:
+        # No metrics row (an input without rows): ask the input itself.
+        ids = sorted(r["batch_id"] for r in rows.select("batch_id").distinct().collect())
     run_id = uuid.uuid4().hex
+    if not ids:
+        return spark.createDataFrame([], LEDGER_SCHEMA)
+    loaded = read_history(spark, history_path).where(F.col("batch_id").isin(ids))
+    counts = loaded.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
     entries = counts.select(
         "batch_id",
         "rows",

@@ -101,3 +101,10 @@ def test_backfill_in_chunks_equals_one_run(spark, tmp_path):
     both = B.backfill_silver(spark, tables_dir("sf0.001"), chunked, first_batch=middle)
     assert both.count() == whole.count()
     assert both.exceptAll(whole).count() == 0
+
+
+def test_loading_no_rows_writes_no_ledger_rows(spark, tmp_path):
+    from meteolake.sources import history
+
+    empty = spark.createDataFrame([], history.HISTORY_SCHEMA)
+    assert history.load_batches(empty, str(tmp_path / "t"), str(tmp_path / "l")).count() == 0
