@@ -49,3 +49,18 @@ def test_scan_reads_only_needed_columns(spark):
     text = plan(H.mean_by_group(spark, tables_dir("sf0.001")))
     read_schema = text.split("ReadSchema: ")[1].split("\n")[0]
     assert "city" not in read_schema and "weather_desc" not in read_schema
+
+
+def test_rolling_window_splits_a_city_by_time(spark):
+    text = plan(H.rolling_24h_pm25(spark, tables_dir("sf0.001")))
+    exchanges = [line for line in text.splitlines() if line.startswith("Arguments: hashpartitioning(city")]
+    window_exchange = [line for line in exchanges if "_bucket" in line]
+    assert len(window_exchange) == 1
+
+
+def test_latest_reading_combines_before_exchange(spark):
+    text = plan(H.city_latest_reading(spark, tables_dir("sf0.001")))
+    physical = text.split("===== Subqueries")[0]
+    partial = physical.rfind("partial_max")
+    exchange = physical.find("Exchange")
+    assert partial != -1 and exchange != -1
