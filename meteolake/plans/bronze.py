@@ -225,3 +225,15 @@ SELECT record_seq, batch_id, file_name, raw FROM bronze_records
 WHERE batch_id = (SELECT max(batch_id) FROM bronze_records)
 """
 
+
+READ_BRONZE_SQL = """
+SELECT record_seq, batch_id,
+  CASE WHEN NOT coalesce(json_valid(raw), false) THEN 'invalid'
+       WHEN json_type(raw) = 'OBJECT' THEN 'object'
+       WHEN json_type(raw) = 'ARRAY' THEN 'array'
+       WHEN json_type(raw) = 'VARCHAR' THEN 'string'
+       WHEN json_type(raw) = 'BOOLEAN' THEN 'boolean'
+       WHEN json_type(raw) = 'NULL' THEN 'null'
+       ELSE 'number' END AS kind
+FROM bronze_records
+"""

@@ -144,3 +144,51 @@ def hourly_run(spark: SparkSession, tables_dir: str, run_ts=None, out_dir: str |
 def stale_locations(spark: SparkSession, tables_dir: str, min_runs: int = 3) -> DataFrame:
     """Listed places not paired in the last ``min_runs`` runs, or never."""
     return R.stale_locations(_chosen(spark, tables_dir), tables.read_locations(spark, tables_dir), min_runs)
+
+
+# A usable answer: status 200 and a body that is one JSON object with a key.
+_USABLE = """(http_status = 200 AND CASE WHEN coalesce(json_valid(body), false)
+  THEN json_type(body) = 'OBJECT' AND len(json_keys(body)) > 0 ELSE false END)"""
+
+_CHOSEN_SQL = f"""
+WITH t AS (
+  SELECT 'weather' AS endpoint, *, coalesce({_USABLE}, false) AS usable FROM weather_responses
+  UNION ALL
+  SELECT 'pollution' AS endpoint, *, coalesce({_USABLE}, false) AS usable FROM pollution_responses)
+"""
+
+FETCH_WEATHER_SQL = f"""
+WITH t AS (SELECT *, coalesce({_USABLE}, false) AS usable FROM weather_responses)
+SELECT location_id, run_ts,
+  arg_max(body, (fetched_at, response_id)) FILTER (WHERE usable) AS weather_json,
+  bool_or(usable) AS ok, count(*) AS attempts
+FROM t GROUP BY location_id, run_ts
+"""
+
+FETCH_POLLUTION_SQL = FETCH_WEATHER_SQL.replace("weather_responses", "pollution_responses").replace(
+    "AS weather_json", "AS pollution_json"
+)
+
+PAIR_RESPONSES_SQL = _CHOSEN_SQL + """
+, k AS (SELECT location_id, run_ts,
+          coalesce(bool_or(usable) FILTER (WHERE endpoint = 'weather'), false) AS weather_ok,
+          coalesce(bool_or(usable) FILTER (WHERE endpoint = 'pollution'), false) AS pollution_ok
+        FROM t GROUP BY location_id, run_ts)
+SELECT location_id, run_ts, weather_ok, pollution_ok, weather_ok AND pollution_ok AS paired,
+  CASE WHEN weather_ok AND pollution_ok THEN NULL WHEN pollution_ok THEN 'weather'
+       WHEN weather_ok THEN 'pollution' ELSE 'both' END AS failed
+FROM k
+"""
+
+ENDPOINT_FAILURE_SUMMARY_SQL = _CHOSEN_SQL + """
+, r AS (SELECT location_id, endpoint, run_ts, count(*) AS requests,
+          count(*) FILTER (WHERE http_status IS NULL) AS timeouts,
+          count(*) FILTER (WHERE http_status <> 200) AS http_errors,
+          count(*) FILTER (WHERE http_status = 200 AND NOT usable) AS bad_bodies,
+          count(*) FILTER (WHERE usable) AS usable
+        FROM t GROUP BY location_id, endpoint, run_ts)
+SELECT location_id, endpoint, sum(requests)::BIGINT AS requests, sum(timeouts)::BIGINT AS timeouts,
+  sum(http_errors)::BIGINT AS http_errors, sum(bad_bodies)::BIGINT AS bad_bodies, sum(usable)::BIGINT AS usable,
+  count(*) AS runs, count(*) FILTER (WHERE usable = 0) AS failed_runs, count(*) FILTER (WHERE requests > 1) AS retried_runs
+FROM r GROUP BY location_id, endpoint
+"""
