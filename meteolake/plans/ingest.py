@@ -192,3 +192,31 @@ SELECT location_id, endpoint, sum(requests)::BIGINT AS requests, sum(timeouts)::
   count(*) AS runs, count(*) FILTER (WHERE usable = 0) AS failed_runs, count(*) FILTER (WHERE requests > 1) AS retried_runs
 FROM r GROUP BY location_id, endpoint
 """
+
+_PER_KEY_SQL = _CHOSEN_SQL + """
+, k AS (SELECT location_id, run_ts,
+          coalesce(bool_or(usable) FILTER (WHERE endpoint = 'weather'), false) AS w,
+          coalesce(bool_or(usable) FILTER (WHERE endpoint = 'pollution'), false) AS p,
+          count(*) FILTER (WHERE endpoint = 'weather') AS wa,
+          count(*) FILTER (WHERE endpoint = 'pollution') AS pa
+        FROM t GROUP BY location_id, run_ts)
+"""
+
+RUN_COVERAGE_SQL = _PER_KEY_SQL + """
+SELECT strftime(timezone('UTC', run_ts), '%Y%m%dT%H%M%SZ') AS batch_id, run_ts, count(*) AS locations,
+  count(*) FILTER (WHERE w AND p) AS paired, count(*) FILTER (WHERE NOT w AND p) AS weather_failed,
+  count(*) FILTER (WHERE w AND NOT p) AS pollution_failed, count(*) FILTER (WHERE NOT w AND NOT p) AS both_failed,
+  count(*) FILTER (WHERE wa > 1 OR pa > 1) AS retried
+FROM k WHERE location_id IN (SELECT location_id FROM locations) GROUP BY run_ts
+"""
+
+STALE_LOCATIONS_SQL = _PER_KEY_SQL + """
+, runs AS (SELECT run_ts, row_number() OVER (ORDER BY run_ts) AS n FROM (SELECT DISTINCT run_ts FROM k)),
+last AS (SELECT location_id, max(n) AS last_n, max(run_ts) AS last_paired_run
+         FROM k JOIN runs USING (run_ts) WHERE w AND p GROUP BY location_id),
+total AS (SELECT max(n) AS m FROM runs)
+SELECT l.location_id, l.name, last.last_paired_run,
+  CAST((SELECT m FROM total) - last.last_n AS BIGINT) AS runs_since
+FROM locations l LEFT JOIN last USING (location_id)
+WHERE last.last_n IS NULL OR (SELECT m FROM total) - last.last_n >= 3
+"""

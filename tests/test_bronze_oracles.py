@@ -15,6 +15,8 @@ CASES = [
     (I.fetch_pollution, I.FETCH_POLLUTION_SQL),
     (I.pair_responses, I.PAIR_RESPONSES_SQL),
     (I.endpoint_failure_summary, I.ENDPOINT_FAILURE_SUMMARY_SQL),
+    (I.run_coverage, I.RUN_COVERAGE_SQL),
+    (I.stale_locations, I.STALE_LOCATIONS_SQL),
 ]
 
 
