@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.llm import chunks, decontamination, pieces, sharding, simhash
+from meteolake.llm import chunks, decontamination, personal_data, pieces, quality, sharding, simhash
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -60,3 +60,26 @@ def chunk_deduplication(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shard of every document, each of at most 16 MiB of text."""
     return sharding.shard(_table(spark, tables_dir, "documents")).select("doc_id", "shard", "shard_bytes")
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule statistics of every document and whether it is kept."""
+    found = quality.judged(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+    return found.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    found = personal_data.find_personal_data(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    place = lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))
+    listed = lambda spans: F.array_join(F.transform(spans, place), ",")
+    strict = F.filter("personal_data", lambda s: s["strict"])
+    count = lambda kind: F.size(F.filter("personal_data", lambda s: s["strict"] & (s["kind"] == kind))).cast("long")
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in personal_data.STRICT],
+        F.sha2(listed(strict), 256).alias("base_sha256"),
+        listed(F.col("personal_data")).alias("spans"),
+    )

@@ -39,11 +39,8 @@ def fingerprint(text: str | None, shingle_words: int = 4) -> int:
     stops = ends[shingle_words - 1 :] or ends[-1:]
     ones, total = np.zeros(64, np.int64), len(stops)
     for k in range(0, total, CHUNK):
-        hashes = [
-            xxhash.xxh64_intdigest(joined[i:j], SEED)
-            for i, j in zip(starts[k : k + CHUNK], stops[k : k + CHUNK])
-        ]
-        octets = np.array(hashes, "<u8").view(np.uint8).reshape(-1, 8)
+        hashes = [xxhash.xxh64_digest(joined[i:j], SEED) for i, j in zip(starts[k : k + CHUNK], stops[k : k + CHUNK])]
+        octets = np.frombuffer(b"".join(hashes), np.uint8).reshape(-1, 8)[:, ::-1]
         ones += np.unpackbits(octets, axis=1, bitorder="little").sum(0, dtype=np.int64)
     return int(np.packbits(2 * ones > total, bitorder="little").view("<u8")[0])
 
