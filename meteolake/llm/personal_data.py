@@ -68,10 +68,12 @@ CONTEXT = {
 }
 #: Signs around a span that it is part of something else.
 PART = r"[A-Za-z0-9_]$"
+#: Without one of these characters a text holds no candidate of any kind.
+ANY_SIGN = r"[0-9@=:(\[]"
 AROUND = 24
 CHUNK = 256
 LABELERS = ["strict", "listed", "context", "apart"]
-ROUNDS = 12
+ROUNDS = 8
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -158,7 +160,7 @@ def candidates(text: Column) -> Column:
         rank = lambda x: F.struct(order(x).alias("rank"), x["start"].alias("start"), x.alias("span"))
         return F.transform(F.sort_array(F.transform(F.concat(base, F.filter(wide, free)), rank)), lambda x: x["span"])
 
-    return let(strict, both)
+    return F.when(text.rlike(ANY_SIGN), let(strict, both)).otherwise(F.array().cast(SPANS))
 
 
 def _by_kind(span: Column, patterns: dict[str, str], text: Column) -> Column:
