@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.llm import chunks, decontamination, language, personal_data, pieces, quality, sharding, simhash, web_pages
+from meteolake.llm import chunks, decontamination, language, personal_data, pieces, quality, repeats, sharding, simhash, web_pages
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -96,3 +96,9 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     found = web_pages.extract_main_text(_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur twice."""
+    found = repeats.remove_repeats(_table(spark, tables_dir, "documents"), length=400, keep_first=False)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
