@@ -1,70 +1 @@
 """Column builders: every scalar rule of the pipeline as a native Spark expression."""
-
-from meteolake.functions.bands import (
-    co_label,
-    label_bands,
-    no2_label,
-    o3_label,
-    pm25_label,
-    weather_label,
-)
-from meteolake.functions.json import (
-    is_object,
-    json_kind,
-    parse_strict,
-    path_present,
-    path_string,
-    path_text,
-    usable_body,
-)
-from meteolake.functions.numeric import (
-    coerce_integral,
-    coerce_numeric,
-    finite,
-    nan_to_null,
-    parse_decimal,
-    round_half_even,
-    whole_int,
-)
-from meteolake.functions.text import capitalize, fill_default, null_tokens, strip_text
-from meteolake.functions.time import (
-    batch_instant,
-    batch_local_time,
-    instant_local_time,
-    iso_text,
-    parse_local_timestamp,
-    wall_micros,
-)
-
-__all__ = [
-    "batch_instant",
-    "batch_local_time",
-    "capitalize",
-    "co_label",
-    "coerce_integral",
-    "coerce_numeric",
-    "fill_default",
-    "finite",
-    "instant_local_time",
-    "is_object",
-    "iso_text",
-    "json_kind",
-    "label_bands",
-    "nan_to_null",
-    "no2_label",
-    "null_tokens",
-    "o3_label",
-    "parse_decimal",
-    "parse_local_timestamp",
-    "parse_strict",
-    "path_present",
-    "path_string",
-    "path_text",
-    "pm25_label",
-    "round_half_even",
-    "strip_text",
-    "usable_body",
-    "wall_micros",
-    "weather_label",
-    "whole_int",
-]

@@ -7,7 +7,10 @@ turns ``"15.5"`` into NULL in a double field.
 
 ``try_parse_json`` stops after the first complete value and ignores trailing
 text, so :func:`parse_strict` also requires the text to be exactly one JSON
-value: wrapped as ``[text,0]`` it must be an array of exactly two elements.
+value: wrapped as ``[text,0]`` it must be an array of exactly two elements, and
+it is parsed as the only field of an object, which nothing may follow. An
+object that repeats a key is invalid unless the session sets
+``spark.sql.variant.allowDuplicateKeys``; then its last value counts.
 """
 
 from pyspark.sql import Column
@@ -23,7 +26,8 @@ def parse_strict(c) -> Column:
     """Text to VARIANT, or NULL when the text is not exactly one JSON value."""
     c = as_col(c)
     single = F.json_array_length(F.concat(F.lit("["), c, F.lit(",0]"))) == F.lit(2)
-    return F.when(single, F.try_parse_json(c))
+    wrapped = F.try_parse_json(F.concat(F.lit('{"v":'), c, F.lit("}")))
+    return F.when(single, F.try_variant_get(wrapped, "$.v", "variant"))
 
 
 def path_present(v, path: str) -> Column:

@@ -37,8 +37,13 @@ def batch_local_time(batch_id, zone: str = LOCAL_ZONE) -> Column:
 
 
 def instant_local_time(ts, zone: str = LOCAL_ZONE) -> Column:
-    """An instant (TIMESTAMP) to its wall clock in ``zone`` (TIMESTAMP_NTZ)."""
-    return F.convert_timezone(F.current_timezone(), F.lit(zone), as_col(ts).cast("timestamp_ntz"))
+    """An instant (TIMESTAMP) to its wall clock in ``zone`` (TIMESTAMP_NTZ).
+
+    Counts from 1970 in UTC: the session's own wall clock shows some instants
+    twice when clocks are set back."""
+    seconds = F.unix_micros(as_col(ts)).cast("decimal(20,0)") / F.lit(1_000_000)
+    utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
 def parse_local_timestamp(text) -> Column:

@@ -113,17 +113,6 @@ def ingestion_text(env=ENV):
     return path_string(env, "$.ingestion_timestamp")
 
 
-def processed_timestamp(env=ENV, batch_id="batch_id", zone: str = LOCAL_ZONE):
-    """The reading's processing time: its own ingestion time as local wall
-    clock, or the batch's local run time when that is missing or bad.
-
-    Each reading keeps its own instant (unlike a query-wide ``now()``), and
-    the value is the same on every replay of the batch.
-    """
-    parsed = parse_local_timestamp(ingestion_text(env))
-    return F.coalesce(parsed, batch_local_time(batch_id, zone))
-
-
 def flatten_classified(classified: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Flatten classified bronze rows (see :func:`classify`), keeping the
     ``accepted`` flag and ``reason``: record_seq, batch_id, the eight weather

@@ -96,10 +96,10 @@ def daily_pollution_ranking(obs: DataFrame, k: int = 5) -> DataFrame:
 def rolling_24h_pm25(obs: DataFrame, hours: int = 24) -> DataFrame:
     """Trailing-window mean PM2.5 per city: rows with t in (r.t - 24h, r.t].
 
-    A window partitioned by city alone would put a hot city on one task.
-    Rows are bucketed by window-length spans of time instead: each row is
-    computed in its own bucket, with the previous bucket's rows copied in as
-    context, so a task holds at most two spans of one city.
+    Rows are bucketed by window-length spans of time, with the previous span's
+    rows copied in as context, so a hot city is split by time. By offset within
+    its span, a row's window is its own span up to that offset and the context
+    after it: two frames that only grow, so the work follows the rows.
     """
     span = hours * 3600 * 1_000_000
     rows = distinct_readings(obs, ["city", "processed_timestamp", "pm2_5_level"]).where(
@@ -113,9 +113,18 @@ def rolling_24h_pm25(obs: DataFrame, hours: int = 24) -> DataFrame:
             F.struct((bucket + 1).alias("b"), F.lit(False).alias("home")),
         )
     )
-    rows = rows.withColumn("_copy", copies).withColumns({"_bucket": F.col("_copy.b"), "_home": F.col("_copy.home")})
-    w = Window.partitionBy("city", "_bucket").orderBy("_t").rangeBetween(-(span - 1), 0)
-    framed = rows.withColumns({"mean_24h": F.avg("_pm").over(w), "n_24h": F.count("_pm").over(w)})
+    rows = rows.withColumn("_copy", copies).withColumns(
+        {"_bucket": F.col("_copy.b"), "_home": F.col("_copy.home"), "_offset": F.pmod("_t", F.lit(span))}
+    )
+    own, context = F.when(F.col("_home"), F.col("_pm")), F.when(~F.col("_home"), F.col("_pm"))
+    city_span = Window.partitionBy("city", "_bucket")
+    upto = city_span.orderBy("_offset").rangeBetween(Window.unboundedPreceding, 0)
+    after = city_span.orderBy(F.col("_offset").desc()).rangeBetween(Window.unboundedPreceding, -1)
+    n = F.count(own).over(upto) + F.count(context).over(after)
+    total = F.coalesce(F.sum(own).over(upto), F.lit(0.0)) + F.coalesce(F.sum(context).over(after), F.lit(0.0))
+    framed = rows.withColumns({"n_24h": n, "_sum": total}).withColumn(
+        "mean_24h", F.when(F.col("n_24h") > 0, F.col("_sum") / F.col("n_24h"))
+    )
     return framed.where("_home").select(
         "batch_id", "record_seq", "city", "processed_timestamp", "pm2_5_level", "mean_24h", "n_24h"
     )

@@ -123,20 +123,27 @@ def envelope_text(zone: str = LOCAL_ZONE):
     )
 
 
-def dense_position(df: DataFrame, order_col: str, name: str = "record_seq", start: int = 1) -> DataFrame:
-    """Number rows ``start, start+1, ...`` in ``order_col`` order without
-    funnelling them through one task: rows are range-partitioned, numbered
-    within their partition, and shifted by the row counts of the partitions
-    before them (a table of one row per partition)."""
-    ranged = df.repartitionByRange(order_col).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(order_col)))
-    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    )
-    numbered = local.join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
+#: Location ids that are numbered together in one task.
+ID_RANGE = 10_000
+
+
+def dense_position(df: DataFrame, group, order_col: str, name: str = "record_seq", start: int = 1) -> DataFrame:
+    """Number rows ``start, start+1, ...`` by ``group``, then ``order_col``,
+    without funnelling them through one task.
+
+    ``group`` is a column computed from the row's values, never null, such as a
+    range of ids. Rows are numbered within their group and shifted by the sizes
+    of the groups before it, so the result does not depend on how Spark deals
+    the rows out. Only the group sizes, a number each, pass through one task.
+    """
+    grouped = df.withColumn("_group", group)
+    local = grouped.withColumn("_local", F.row_number().over(Window.partitionBy("_group").orderBy(order_col)))
+    sizes = grouped.groupBy("_group").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select("_group", F.coalesce(before, F.lit(0)).alias("_offset"))
+    numbered = local.join(offsets, "_group")
     return numbered.withColumn(name, (F.col("_offset") + F.col("_local") + F.lit(start - 1)).cast("bigint")).drop(
-        "_pid", "_local", "_offset"
+        "_group", "_local", "_offset"
     )
 
 

@@ -16,7 +16,7 @@ from meteolake.operators import quality as Q
 from meteolake.sources import bronze as bronze_io
 from meteolake.sources import silver as silver_io
 from meteolake.sources import tables
-from meteolake.sources.lake import work_folder
+from meteolake.sources.lake import replace_partitions, work_folder
 
 _MEASURES = [
     "temperature_c", "feels_like_c", "humidity_pct", "pressure_hpa", "wind_speed_ms",
@@ -46,9 +46,13 @@ def latest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bronze.where(F.col("batch_id") == F.lit(newest)).select("record_seq", "batch_id", "file_name", "raw")
 
 
-def reject_malformed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per bronze line: accepted, or the reason it goes to quarantine."""
-    return E.reject_malformed(_bronze(spark, tables_dir))
+def reject_malformed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per bronze line: accepted, or the reason it goes to quarantine.
+
+    The rejected lines are kept with their reason, a folder per batch."""
+    bronze = _bronze(spark, tables_dir)
+    replace_partitions(E.quarantine(bronze), out_dir or work_folder(spark, "quarantine"), ["batch_id"], fmt="json")
+    return E.reject_malformed(bronze)
 
 
 def flatten_weather(spark: SparkSession, tables_dir: str) -> DataFrame:

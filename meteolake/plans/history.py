@@ -253,15 +253,6 @@ def approx_pm25_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.approx_pm25_quantiles(tables.observations(spark, tables_dir))
 
 
-def merge_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per distinct (batch_id, record_seq) with the silver columns."""
-    from meteolake.schemas import SILVER_COLUMNS
-
-    obs = tables.observations(spark, tables_dir)
-    return distinct_readings(obs, SILVER_COLUMNS).select("batch_id", "record_seq", *SILVER_COLUMNS)
-
-
-
 ROUND_MEANS_SQL = _READINGS + """
 SELECT country, """ + ", ".join(
     f"round_even(avg({m}) * 100, 0) / 100 + 0.0 AS {m}"

@@ -7,7 +7,7 @@ request made, including timeouts, error statuses and retries. Live fetching
 over HTTP is :func:`meteolake.sources.http.fetch_endpoint`.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meteolake.functions.time import LOCAL_ZONE, batch_local_time
@@ -65,40 +65,34 @@ def build_envelope(spark: SparkSession, tables_dir: str, zone: str = LOCAL_ZONE)
 
 def _bronze_rows(pairs: DataFrame, zone: str) -> DataFrame:
     """Bronze rows of paired runs; record_seq is the position of the
-    location within its run, in location_id order."""
-    from pyspark.sql import Window
-
-    with_env = pairs.withColumn("raw", R.envelope_text(zone))
+    location within its run, in location_id order. Positions are found on the
+    keys alone, so no task sorts the bodies of a whole run."""
     seq = F.row_number().over(Window.partitionBy("batch_id").orderBy("location_id")).cast("bigint")
-    return with_env.select(
-        seq.alias("record_seq"),
+    positions = pairs.select("batch_id", "location_id", seq.alias("record_seq"))
+    return pairs.join(positions, ["batch_id", "location_id"]).select(
+        "record_seq",
         "batch_id",
         R.archive_file_name("run_ts").alias("file_name"),
         F.col("ingestion_ts").alias("arrived_at"),
-        "raw",
+        R.envelope_text(zone).alias("raw"),
     )
 
 
 def ingest_bronze(spark: SparkSession, tables_dir: str, out_dir: str | None = None, zone: str = LOCAL_ZONE) -> DataFrame:
     """Pair both endpoints' answers per location-run into bronze envelopes.
 
-    Writes the envelopes as bronze JSON Lines, one folder per batch, and the
-    skipped location-runs with the failing endpoint next to them. Returns
-    the paired runs (no endpoint key is ever part of the data). The pairing
-    aggregate (one row per location-run) is persisted while both outputs
-    are written, so the answers are read and parsed once.
+    Writes the paired runs once, then from them the envelopes as bronze JSON
+    Lines, one folder per batch, and next to them the skipped location-runs
+    with the failing endpoint. Returns the written pairs (no endpoint key is
+    ever part of the data).
     """
-    from pyspark import StorageLevel
-
     root = out_dir or work_folder(spark, "ingest")
-    chosen = _chosen(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        locations = tables.read_locations(spark, tables_dir)
-        pairs = R.paired_runs(chosen, locations)
-        bronze_io.write_bronze(_bronze_rows(pairs, zone), root + "/bronze")
-        R.skipped_runs(chosen, locations).write.mode("overwrite").parquet(root + "/skipped")
-    finally:
-        chosen.unpersist()
+    chosen, locations = _chosen(spark, tables_dir), tables.read_locations(spark, tables_dir)
+    found = R.paired_runs(chosen, locations)
+    found.write.mode("overwrite").parquet(root + "/pairs")
+    pairs = spark.read.schema(found.schema).parquet(root + "/pairs")
+    bronze_io.write_bronze(_bronze_rows(pairs, zone), root + "/bronze")
+    R.skipped_runs(chosen, locations).write.mode("overwrite").parquet(root + "/skipped")
     return pairs
 
 
@@ -123,7 +117,9 @@ def hourly_run(spark: SparkSession, tables_dir: str, run_ts=None, out_dir: str |
     at_run = F.col("run_ts") == F.lit(run_ts)
     chosen = R.choose(weather.where(at_run), pollution.where(at_run))
     pairs = R.paired_runs(chosen, tables.read_locations(spark, tables_dir))
-    bronze = R.dense_position(pairs.withColumn("raw", R.envelope_text(zone)), "location_id").select(
+    bronze = R.dense_position(
+        pairs.withColumn("raw", R.envelope_text(zone)), F.floor(F.col("location_id") / R.ID_RANGE), "location_id"
+    ).select(
         "record_seq", "batch_id", R.archive_file_name("run_ts").alias("file_name"),
         F.col("ingestion_ts").alias("arrived_at"), "raw",
     )

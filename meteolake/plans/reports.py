@@ -53,11 +53,23 @@ def _report_rows(rows: DataFrame) -> DataFrame:
 # --- daily reports -------------------------------------------------------
 
 
-def pollution_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top five PM2.5 readings of the newest batch, with their labels."""
+def _publish_newest(spark, obs, report: DataFrame, root: str, schema) -> DataFrame:
+    """Write a report of the newest batch under its local date and read it back."""
+    date, _ = newest_batches_of_day(obs, 1)
+    if date is None:
+        return report
+    report_date = "%04d-%02d-%02d" % date
+    gold.write_report(report, root, report_date)
+    back = gold.read_report(spark, root, schema).where(F.col("report_date") == F.lit(report_date).cast("date"))
+    return back.select(report.columns)
+
+
+def pollution_ranking(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the top five PM2.5 readings of the newest batch, with their labels."""
     obs = tables.observations(spark, tables_dir)
     cols = ["city", "country", "pm2_5_level", "co_level", "no2_level", "o3_level", "temperature_c"]
-    return rank_pollution(_report_rows(newest_batch_rows(obs, cols)))
+    report = rank_pollution(_report_rows(newest_batch_rows(obs, cols)))
+    return _publish_newest(spark, obs, report, out_dir or work_folder(spark, "ranking"), gold.RANKING_SCHEMA)
 
 
 _NEWEST = """
@@ -106,10 +118,11 @@ FROM b ORDER BY {_RANK_ORDER_SQL} LIMIT 5
 """
 
 
-def country_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-country rounded means of the newest batch, numbered by country."""
+def country_summary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish per-country rounded means of the newest batch, numbered by country."""
     obs = tables.observations(spark, tables_dir)
-    return summarise(_report_rows(newest_batch_rows(obs, ["country", *SUMMARY_MEASURES])))
+    report = summarise(_report_rows(newest_batch_rows(obs, ["country", *SUMMARY_MEASURES])))
+    return _publish_newest(spark, obs, report, out_dir or work_folder(spark, "summary"), gold.SUMMARY_SCHEMA)
 
 
 _ROUNDED = ", ".join(f"round_even(avg({m}) * 100, 0) / 100 + 0.0 AS {m}" for m in SUMMARY_MEASURES)

@@ -13,16 +13,20 @@ from meteolake.sources.lake import replace_partitions
 from meteolake.sources.tables import path_exists
 
 
+#: Instants with all their digits.
+JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def write_bronze(rows: DataFrame, root: str) -> None:
     """Archive bronze rows under ``root/batch_id=...``, replacing those batches."""
-    replace_partitions(rows.select(*BRONZE.fieldNames()), root, ["batch_id"], fmt="json")
+    replace_partitions(rows.select(*BRONZE.fieldNames()), root, ["batch_id"], fmt="json", **JSON_OPTIONS)
 
 
 def read_bronze(spark: SparkSession, root: str) -> DataFrame:
     """Read the archive back with the declared bronze schema."""
     if not path_exists(spark, root):
         return spark.createDataFrame([], BRONZE)
-    return spark.read.schema(BRONZE).json(root).select(*BRONZE.fieldNames())
+    return spark.read.schema(BRONZE).options(**JSON_OPTIONS).json(root).select(*BRONZE.fieldNames())
 
 
 def read_bronze_arrays(spark: SparkSession, path: str, pattern: str = "*.json") -> DataFrame:

@@ -1,7 +1,8 @@
 """Gold report folders: one partition per report date, header CSV.
 
 A later run on the same day replaces that day's partition and leaves other
-report dates untouched.
+report dates untouched. Text is written and read by silver's rules, so empty text
+and line breaks survive.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,15 +11,7 @@ from pyspark.sql.types import DateType, IntegerType, StringType, DoubleType, Str
 
 from meteolake.schemas import RANKING_COLUMNS, SUMMARY_MEASURES
 from meteolake.sources.lake import replace_partitions
-
-# Header CSV with quotes escaped by doubling; the writer's default trimming
-# of leading and trailing white space is off, so text is kept as stored.
-CSV_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+from meteolake.sources.silver import CSV_OPTIONS, READ_OPTIONS
 
 RANKING_SCHEMA = StructType(
     [
@@ -48,4 +41,4 @@ def write_reports(df: DataFrame, root: str) -> None:
 
 
 def read_report(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(root)
+    return spark.read.schema(schema).options(**READ_OPTIONS).csv(root)

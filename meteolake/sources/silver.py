@@ -54,24 +54,17 @@ def publish(bronze: DataFrame, silver_root: str, quarantine_root: str, zone: str
     envelopes, with their reason, under ``quarantine_root``; both replace
     the partitions of the batches present.
 
-    Envelopes are parsed and flattened once: the compact flattened rows are
-    persisted (memory, then local disk; recomputed from the source if an
-    executor is lost) and feed both writes.
+    Bronze is scanned once for each: parsing is cheap next to keeping the
+    flattened table on executors.
     """
-    from pyspark import StorageLevel
-
     from meteolake.functions.time import LOCAL_ZONE
     from meteolake.operators.silver import quarantine_from_split, silver_from_flat, split_bronze
     from meteolake.sources.lake import replace_partitions
 
     zone = zone or LOCAL_ZONE
-    split = split_bronze(bronze, zone).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        accepted = split.where(F.col("accepted"))
-        write_silver(silver_from_flat(accepted, zone), silver_root)
-        replace_partitions(quarantine_from_split(split), quarantine_root, ["batch_id"], fmt="json")
-    finally:
-        split.unpersist()
+    split = split_bronze(bronze, zone)
+    write_silver(silver_from_flat(split.where(F.col("accepted")), zone), silver_root)
+    replace_partitions(quarantine_from_split(split), quarantine_root, ["batch_id"], fmt="json")
 
 
 def read_day(spark: SparkSession, root: str, date=None) -> DataFrame:

@@ -31,27 +31,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-# Tables whose rows carry JSON text that every job parses row by row.
-JSON_TABLES = {"bronze_records", "weather_responses", "pollution_responses"}
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one stored table with its declared schema."""
-    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
-    return spread(df) if name in JSON_TABLES else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give a parse-heavy scan at least as many tasks as the cluster has cores.
-
-    A large table already scans as many splits and is returned unchanged;
-    a small file stored as one row group would otherwise parse in a single
-    task, so it is spread round-robin.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
 def read_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,7 +118,6 @@ def read_locations_yaml(spark: SparkSession, path: str) -> DataFrame:
             yield pd.DataFrame(out, columns=["file", "pos", "name", "lat", "lon"])
 
     entries = files.mapInPandas(decode, entry_schema)
-    ordered = entries.withColumn("_order", F.concat_ws("\u0000", "file", F.lpad(F.col("pos").cast("string"), 12, "0")))
-    numbered = dense_position(ordered, "_order", name="location_id")
+    numbered = dense_position(entries, F.col("file"), "pos", name="location_id")
     return numbered.select(*schemas.LOCATIONS.fieldNames())
 

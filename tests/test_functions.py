@@ -15,11 +15,12 @@ def one(spark, expr, value, dtype="string"):
     return spark.createDataFrame([(value,)], f"v {dtype}").select(expr(F.col("v")).alias("r")).first()["r"]
 
 
-def test_two_row_dirty_frame(spark):
-    # Two made-up readings with padded text, numeric text and a null country.
+def test_cleaning_types_and_normalises(spark):
+    # Made-up readings: padded text, numbers as text, a missing and a blank country.
     rows = [
-        (0, "b1", "  Concepcion  ", "15.5", "80", "10", None, "heavy rain", "2026-01-20 12:00:00"),
-        (1, "b1", "Santiago", "25.0", "60", "5", "CL", "Clear", "2026-01-20 12:00:00"),
+        (7, "b9", "\tPuerto Azul ", "-3.25", "41.5", "bad", None, "LIGHT snow ", "2026-02-03 04:05:06"),
+        (8, "b9", "Vado", "31", None, "2.75", " ", "mist", "2026-02-03 04:05:06"),
+        (9, "b9", "Vado Sur", "n/a", "50", "1", "PE", "fog", "2026-02-03 04:05:06"),
     ]
     schema = ("record_seq long, batch_id string, city string, temperature_c string, humidity_pct string, "
               "wind_speed_ms string, country string, weather_desc string, processed_timestamp string")
@@ -27,13 +28,11 @@ def test_two_row_dirty_frame(spark):
         "processed_timestamp", T.parse_local_timestamp("processed_timestamp")
     )
     out = {r["record_seq"]: r for r in Q.clean_observations(df).collect()}
-    assert len(out) == 2
-    assert out[0]["city"] == "Concepcion"
-    assert out[0]["country"] == "Unknown"
-    assert out[0]["weather_desc"] == "Heavy rain"
-    assert out[0]["temperature_c"] == 15.5 and isinstance(out[0]["temperature_c"], float)
-    assert out[0]["humidity_pct"] == 80
-    assert out[0]["processed_timestamp"] == datetime(2026, 1, 20, 12, 0, 0)
+    assert sorted(out) == [7, 8]
+    assert (out[7]["city"], out[7]["country"], out[8]["country"]) == ("Puerto Azul", "Unknown", "")
+    assert (out[7]["temperature_c"], out[7]["humidity_pct"], out[7]["wind_speed_ms"]) == (-3.25, 41.5, None)
+    assert (out[7]["weather_desc"], out[8]["weather_desc"]) == ("Light snow", "Mist")
+    assert out[8]["processed_timestamp"] == datetime(2026, 2, 3, 4, 5, 6)
 
 
 def test_dedup_before_validation(spark):

@@ -17,7 +17,9 @@ def test_bronze_to_silver_rerun_replaces(spark, tmp_path):
     first = B.bronze_to_silver(spark, tables_dir("sf0.01"), out).count()
     second = B.bronze_to_silver(spark, tables_dir("sf0.01"), out).count()
     assert first == second > 0
-    assert spark.read.json(out + "/quarantine").count() >= 0
+    rejected = B.reject_malformed(spark, tables_dir("sf0.01")).where("NOT accepted")
+    newest = B.latest_batch(spark, tables_dir("sf0.01")).select("batch_id", "record_seq")
+    assert spark.read.json(out + "/quarantine").count() == rejected.join(newest, ["batch_id", "record_seq"]).count() > 0
 
 
 def test_resume_loads_runs_once(spark, tmp_path):
