@@ -190,19 +190,20 @@ def _evidence(text: Column, span: Column) -> Column:
     )
 
 
-def _logit(kind: Column, votes: dict[str, Column], weights: dict[tuple, float]) -> Column:
-    """Log-odds that a candidate is personal data, given its labelers' votes."""
-    pick = lambda entries, of: reduce(lambda other, e: F.when(of(e[0]), F.lit(e[1])).otherwise(other), entries, F.lit(0.0))
-    prior = pick([(k, w) for k, w in weights.items() if len(k) == 1], lambda k: kind == k[0])
-    return reduce(
-        lambda total, name: total + pick(
-            [(k, w) for k, w in weights.items() if len(k) == 3 and k[1] == name], lambda k: (kind == k[0]) & (votes[name] == k[2])
-        ),
-        LABELERS, prior,
-    )
+def _table(weights: dict[str, float]) -> Column:
+    """A bounded set of weights as one map literal."""
+    pairs = [F.lit(x) for pair in weights.items() for x in pair]
+    return F.create_map(*pairs) if pairs else F.create_map().cast("map<string,double>")
+
+
+def _logit(weights: dict[str, float]) -> Column:
+    """Log-odds that a candidate is personal data, given its ``kind`` and votes."""
+    table = _table(weights)
+    names = [F.col("kind"), *[F.concat_ws(" ", F.col("kind"), F.lit(name), F.col(name).cast("string")) for name in LABELERS]]
+    return reduce(Column.__add__, [F.coalesce(F.element_at(table, name), F.lit(0.0)) for name in names])
 
 
-def labeler_weights(evidence: DataFrame) -> dict[tuple, float]:
+def labeler_weights(evidence: DataFrame) -> dict[str, float]:
     """What each vote adds to the log-odds, by expectation-maximisation.
 
     ``evidence`` counts candidates (``n``) by ``kind`` and votes. Starting from
@@ -224,18 +225,18 @@ def labeler_weights(evidence: DataFrame) -> dict[tuple, float]:
         ).collect()
         weights = {}
         for row in sums:
-            weights[(row["kind"],)] = math.log((row["true"] + 1) / (row["false"] + 1))
+            weights[row["kind"]] = math.log((row["true"] + 1) / (row["false"] + 1))
             for name in LABELERS:
                 for v in (-1, 0, 1):
                     yes, no = ((row[f"{name} {v} {side}"] + 1) / (row["true" if side else "false"] + 3) for side in (1, 0))
-                    weights[(row["kind"], name, v)] = math.log(yes / no)
-        chance = 1 / (1 + F.exp(-_logit(F.col("kind"), votes, weights)))
+                    weights[f"{row['kind']} {name} {v}"] = math.log(yes / no)
+        chance = 1 / (1 + F.exp(-_logit(weights)))
     return weights
 
 
-def classifier_weights(evidence: DataFrame, weights: dict[tuple, float]) -> dict[str, float]:
+def classifier_weights(evidence: DataFrame, weights: dict[str, float]) -> dict[str, float]:
     """Naive Bayes log-odds by kind and feature, trained on the labelers' probabilities."""
-    chance = 1 / (1 + F.exp(-_logit(F.col("kind"), {name: F.col(name) for name in LABELERS}, weights)))
+    chance = 1 / (1 + F.exp(-_logit(weights)))
     rows = evidence.select("kind", F.explode(F.array_append("features", F.lit("all"))).alias("feature"), "n", chance.alias("p"))
     sums = rows.groupBy("kind", "feature").agg(
         F.sum(F.col("n") * F.col("p")).alias("true"), F.sum(F.col("n") * (1 - F.col("p"))).alias("false")
@@ -268,7 +269,7 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
         "evidence",
     )
     odds = classifier_weights(evidence, labeler_weights(evidence))
-    table = F.create_map(*[F.lit(x) for pair in odds.items() for x in pair]) if odds else F.create_map().cast("map<string,double>")
+    table = _table(odds)
     weight = lambda span, feature: F.coalesce(F.element_at(table, F.concat(span["kind"], F.lit(" "), feature)), F.lit(0.0))
 
     def accepted(span: Column) -> Column:
