@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StringType, DoubleType, StructField, StructType
 
 from meteolake.schemas import RANKING_COLUMNS, SUMMARY_MEASURES
-from meteolake.sources.lake import replace_partitions
+from meteolake.sources.lake import clear_partition, replace_partitions
 from meteolake.sources.silver import CSV_OPTIONS, READ_OPTIONS
 
 RANKING_SCHEMA = StructType(
@@ -40,5 +40,15 @@ def write_reports(df: DataFrame, root: str) -> None:
     replace_partitions(df, root, ["report_date"], fmt="csv", **CSV_OPTIONS)
 
 
+def replace_reports(df: DataFrame, root: str, dates: list[str]) -> None:
+    """As :func:`write_reports`, for exactly ``dates``: a date for which
+    ``df`` has no rows is left with an empty report."""
+    df = df.checkpoint()
+    present = {str(r["report_date"]) for r in df.select("report_date").distinct().collect()}
+    write_reports(df, root)
+    for date in set(dates) - present:
+        clear_partition(df.sparkSession, f"{root}/report_date={date}", df.drop("report_date").schema, "csv", **CSV_OPTIONS)
+
+
 def read_report(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).options(**READ_OPTIONS).csv(root)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from meteolake.schemas import SILVER
-from meteolake.sources.lake import append, replace_partitions
+from meteolake.sources.lake import clear_partition, replace_partitions
 from meteolake.sources.tables import path_exists
 
 HISTORY_SCHEMA = StructType(SILVER.fields + [StructField("batch_id", StringType(), True)])
@@ -41,12 +41,14 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], LEDGER_SCHEMA)
-    return spark.read.schema(LEDGER_SCHEMA).parquet(path)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(path).select(*LEDGER_SCHEMA.fieldNames())
 
 
-def load_batches(rows: DataFrame, history_path: str, ledger_path: str) -> DataFrame:
+def load_batches(rows: DataFrame, history_path: str, ledger_path: str, rebuild: bool = False) -> DataFrame:
     """Write ``rows`` (history columns) into the history, one partition per
-    batch, then add an ``ok`` ledger row per batch with its row count.
+    batch, then add an ``ok`` ledger row per batch with its row count. Every
+    load stays on record, except that a ``rebuild`` replaces the batch's
+    earlier ledger rows.
 
     The batch ids written are observed during the write itself, so the
     input is evaluated once; the counts are read back from just those
@@ -66,11 +68,26 @@ def load_batches(rows: DataFrame, history_path: str, ledger_path: str) -> DataFr
     except Py4JJavaError:
         # No metrics row (an input without rows): ask the input itself.
         ids = sorted(r["batch_id"] for r in rows.select("batch_id").distinct().collect())
-    run_id = uuid.uuid4().hex
     if not ids:
         return spark.createDataFrame([], LEDGER_SCHEMA)
     loaded = read_history(spark, history_path).where(F.col("batch_id").isin(ids))
     counts = loaded.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
+    return _record(counts, ledger_path, rebuild)
+
+
+def clear_batches(spark: SparkSession, batch_ids: list[str], history_path: str, ledger_path: str) -> None:
+    """Leave batches that have lost all their rows empty in the history, and
+    say so in the ledger rows of those that were loaded before."""
+    loaded = [b for b in batch_ids if path_exists(spark, f"{history_path}/batch_id={b}")]
+    for batch_id in loaded:
+        clear_partition(spark, f"{history_path}/batch_id={batch_id}", SILVER)
+    if loaded:
+        _record(spark.createDataFrame([(b, 0) for b in loaded], "batch_id string, rows bigint"), ledger_path, rebuild=True)
+
+
+def _record(counts: DataFrame, ledger_path: str, rebuild: bool) -> DataFrame:
+    """Add a ledger row for every batch in ``counts``, or replace its rows; returns the new ones."""
+    run_id = uuid.uuid4().hex
     entries = counts.select(
         "batch_id",
         "rows",
@@ -78,8 +95,11 @@ def load_batches(rows: DataFrame, history_path: str, ledger_path: str) -> DataFr
         F.lit(datetime.now(timezone.utc)).cast("timestamp").alias("loaded_at"),
         F.lit(run_id).alias("run_id"),
     )
-    append(entries.coalesce(1), ledger_path)
-    return read_ledger(spark, ledger_path).where(F.col("run_id") == F.lit(run_id))
+    if rebuild:
+        replace_partitions(entries, ledger_path, ["batch_id"])
+    else:
+        entries.coalesce(1).write.mode("append").partitionBy("batch_id").parquet(ledger_path)
+    return read_ledger(counts.sparkSession, ledger_path).where(F.col("run_id") == F.lit(run_id))
 
 
 def append_jdbc(rows: DataFrame, url: str, table: str, properties: dict | None = None, batchsize: int = 1000) -> int:

@@ -12,6 +12,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meteolake.sources.tables import path_exists
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint directory; jobs never fall back to local disk."""
@@ -48,8 +50,9 @@ def replace_partitions(df: DataFrame, path: str, partition_cols, fmt: str = "par
     writer.save(path)
 
 
-def append(df: DataFrame, path: str, partition_cols=(), fmt: str = "parquet") -> None:
-    writer = df.write.mode("append").format(fmt)
-    if partition_cols:
-        writer = writer.partitionBy(*partition_cols)
-    writer.save(path)
+def clear_partition(spark: SparkSession, folder: str, schema, fmt: str = "parquet", **options) -> None:
+    """Replace the rows of one partition folder by none; a folder that does
+    not exist stays absent. Partition-replacing writes cannot do this, as
+    they only touch partitions that have rows."""
+    if path_exists(spark, folder):
+        spark.createDataFrame([], schema).write.mode("overwrite").format(fmt).options(**options).save(folder)

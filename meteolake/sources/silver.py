@@ -10,8 +10,8 @@ reads back as an empty string; NULL reads back as NULL.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.schemas import SILVER_COLUMNS, SILVER_WITH_KEYS
-from meteolake.sources.lake import replace_partitions
+from meteolake.schemas import SILVER, SILVER_COLUMNS, SILVER_WITH_KEYS
+from meteolake.sources.lake import clear_partition, replace_partitions
 from meteolake.sources.tables import path_exists
 
 CSV_OPTIONS = {
@@ -59,7 +59,6 @@ def publish(bronze: DataFrame, silver_root: str, quarantine_root: str, zone: str
     """
     from meteolake.functions.time import LOCAL_ZONE
     from meteolake.operators.silver import quarantine_from_split, silver_from_flat, split_bronze
-    from meteolake.sources.lake import replace_partitions
 
     zone = zone or LOCAL_ZONE
     split = split_bronze(bronze, zone)
@@ -67,11 +66,20 @@ def publish(bronze: DataFrame, silver_root: str, quarantine_root: str, zone: str
     replace_partitions(quarantine_from_split(split), quarantine_root, ["batch_id"], fmt="json")
 
 
+def clear_batch(spark: SparkSession, root: str, date, batch_id: str) -> None:
+    """Leave a batch that has lost all its rows with an empty folder."""
+    clear_partition(spark, _batch_folder(root, date, batch_id), SILVER, "csv", **CSV_OPTIONS)
+
+
+def _batch_folder(root: str, date, batch_id: str) -> str:
+    return "%s/year=%d/month=%02d/day=%02d/batch_id=%s" % (root, *date, batch_id)
+
+
 def read_day(spark: SparkSession, root: str, date=None) -> DataFrame:
-    """Silver rows of the newest batch of one local date ``(year, month,
-    day)``, by default the newest date present. Only that day's folder is
-    listed and only its newest batch folder is read; a missing date gives no
-    rows."""
+    """Silver rows of the newest batch with rows of one local date ``(year,
+    month, day)``, by default the newest date present. Only that day's folder
+    is listed, and its batch folders are read from the newest until one has
+    rows; a missing date gives no rows."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
 
@@ -93,15 +101,16 @@ def read_day(spark: SparkSession, root: str, date=None) -> DataFrame:
         date = (int(year), int(month), int(day))
     year, month, day = date
     batches = children(f"{root}/year={year}/month={month:02d}/day={day:02d}", "batch_id=")
-    if not batches:
-        return spark.createDataFrame([], SILVER_WITH_KEYS)
-    return read_batch(spark, root, date, max(batches))
+    for batch_id in reversed(batches):
+        rows = read_batch(spark, root, date, batch_id)
+        if not rows.isEmpty():
+            return rows
+    return spark.createDataFrame([], SILVER_WITH_KEYS)
 
 
 def read_batch(spark: SparkSession, root: str, date, batch_id: str) -> DataFrame:
     """Silver rows of one batch of a local date, reading only its folder."""
-    year, month, day = date
-    path = f"{root}/year={year}/month={month:02d}/day={day:02d}/batch_id={batch_id}"
+    path = _batch_folder(root, date, batch_id)
     if not path_exists(spark, path):
         return spark.createDataFrame([], SILVER_WITH_KEYS)
     return read_silver(spark, [path], base=root)

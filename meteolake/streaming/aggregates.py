@@ -11,7 +11,7 @@ touched batches are rebuilt whole and their per-batch partial results
 (sums and counts per country-hour, best reading per city) replace the
 batches' partitions of a partials table. Final results merge partials, which
 are small (one row per batch and group), and are rewritten for the groups a
-trigger touched.
+trigger touched. Both follow when a late row empties a batch.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,91 +94,91 @@ def read_reject_counts(spark: SparkSession, root: str) -> DataFrame:
 # --- partials rebuilt per touched batch ----------------------------------
 
 
-def _read_partials(spark, path, batch_ids=None):
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if not path_exists(spark, path):
-        return None
-    partials = spark.read.parquet(path)
-    if batch_ids is not None:
-        partials = partials.where(F.col("batch_id").isin(list(batch_ids)))
-    return partials
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
-def _partials_job(spark, source, root, max_files_per_trigger, zone, partial_fn, name, key_fn, publish_fn):
-    """Run a stream that keeps per-batch partial results under
-    ``root/<name>_partials`` and republishes the result rows of every key a
-    trigger touched (keys of the touched batches before and after)."""
-    layout = Layout(root)
-    path = f"{root}/{name}_partials"
+def _replace(rows: DataFrame, path: str, partition_cols: list[str], schema: str, partitions: set[tuple]) -> None:
+    """Replace ``partitions`` and those present in ``rows``. Each of
+    ``partitions`` gets a row without values, so that one which has lost all
+    its rows is replaced too; readers skip these rows."""
+    spark = rows.sparkSession
+    empty = spark.createDataFrame([], schema)
+    keys = spark.createDataFrame(sorted(partitions), empty.select(partition_cols).schema)
+    marked = rows.unionByName(keys, allowMissingColumns=True)
+    replace_partitions(marked.select(empty.columns), path, partition_cols)
 
-    def process(rows: DataFrame, epoch_id: int) -> None:
-        ids = touched_batch_ids(rows)
-        if not ids:
-            return
+
+def _rebuilt_batches(rows: DataFrame, layout: Layout, epoch_id: int, zone: str) -> tuple[list[str], DataFrame]:
+    """Archive a micro-batch; returns the batch ids it touched and all their cleaned rows."""
+    ids = touched_batch_ids(rows)
+    if ids:
         archive_epoch(rows, layout, epoch_id)
-        before = _read_partials(spark, path, ids)
-        keys = set() if before is None else {tuple(r) for r in key_fn(before).distinct().collect()}
-        cleaned = bronze_to_silver_rows(archived_batches(spark, layout, ids), zone)
-        replace_partitions(partial_fn(cleaned), path, ["batch_id"])
-        keys |= {tuple(r) for r in key_fn(_read_partials(spark, path, ids)).distinct().collect()}
-        publish_fn(_read_partials(spark, path), sorted(keys, key=repr))
+    return ids, bronze_to_silver_rows(archived_batches(rows.sparkSession, layout, ids), zone)
 
-    _run(bronze_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(process), layout.checkpoint + "/" + name)
-    return path
+
+_HOUR_PARTIALS = """country string, window_start timestamp_ntz, readings bigint, pm_sum double, pm_n bigint,
+    window_day date, batch_id string"""
+_HOURS = """country string, window_start timestamp_ntz, window_end timestamp_ntz, readings bigint,
+    mean_pm2_5 double, window_day date"""
 
 
 def _country_hour_partials(cleaned: DataFrame) -> DataFrame:
-    hour = F.date_trunc("hour", F.col("processed_timestamp")).cast("timestamp_ntz")
+    # Cuts the wall clock itself; date_trunc would go through the session's time zone.
+    start = F.expr("processed_timestamp - make_dt_interval(0, 0, minute(processed_timestamp), extract(SECOND FROM processed_timestamp))")
     pm = F.col("pm2_5_level")
-    return cleaned.groupBy("batch_id", "country", hour.alias("window_start")).agg(
+    return cleaned.groupBy("batch_id", "country", start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.sum(pm).alias("pm_sum"),
         F.count(pm).alias("pm_n"),
-    )
+    ).withColumn("window_day", F.to_date("window_start"))
 
 
 def _merge_country_hours(partials: DataFrame) -> DataFrame:
-    merged = partials.groupBy("country", "window_start").agg(
+    return partials.groupBy("window_day", "country", "window_start").agg(
+        (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
         F.sum("readings").alias("readings"),
         (F.sum("pm_sum") / F.sum("pm_n")).alias("mean_pm2_5"),
     )
-    return merged.select(
-        "country",
-        "window_start",
-        (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
-        "readings",
-        "mean_pm2_5",
-    )
 
 
 def hourly_by_country(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None, zone: str = LOCAL_ZONE) -> DataFrame:
     """Per country and hour of processed_timestamp: cleaned readings and
     mean PM2.5, late rows included. After every trigger the windows of the
     touched days are rewritten in ``root/country_hour`` (one partition per
-    day of window start)."""
-    result = f"{root}/country_hour"
-    window_day = F.to_date("window_start")
+    day of window start), from the partial sums of those days alone."""
+    layout, partials, result = Layout(root), f"{root}/country_hour_partials", f"{root}/country_hour"
 
-    def keys(partials: DataFrame) -> DataFrame:
-        return partials.select(window_day.alias("d"))
+    def partitions(ids: list[str]) -> set[tuple]:
+        mine = _read(spark, partials, _HOUR_PARTIALS).where(F.col("batch_id").isin(ids))
+        return {tuple(r) for r in mine.select("window_day", "batch_id").distinct().collect()}
 
-    def publish(partials: DataFrame, days) -> None:
-        wanted = [d[0] for d in days]
-        rows = _merge_country_hours(partials.where(window_day.isin(wanted))).withColumn("window_day", window_day)
-        replace_partitions(rows, result, ["window_day"])
+    def process(rows: DataFrame, epoch_id: int) -> None:
+        ids, cleaned = _rebuilt_batches(rows, layout, epoch_id, zone)
+        if not ids:
+            return
+        _replace(_country_hour_partials(cleaned), partials, ["window_day", "batch_id"], _HOUR_PARTIALS, partitions(ids))
+        days = {day for day, _ in partitions(ids)}
+        if days:
+            touched = _read(spark, partials, _HOUR_PARTIALS).where(F.col("window_day").isin(list(days)) & F.col("readings").isNotNull())
+            _replace(_merge_country_hours(touched), result, ["window_day"], _HOURS, {(day,) for day in days})
 
-    _partials_job(spark, source, root, max_files_per_trigger, zone, _country_hour_partials, "country_hour", keys, publish)
-    if not path_exists(spark, result):
-        return spark.createDataFrame([], "country string, window_start timestamp_ntz, window_end timestamp_ntz, readings bigint, mean_pm2_5 double")
-    return spark.read.parquet(result).select("country", "window_start", "window_end", "readings", "mean_pm2_5")
+    _run(bronze_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(process), layout.checkpoint + "/country_hour")
+    return _read(spark, result, _HOURS).where(F.col("readings").isNotNull()).drop("window_day")
 
 
 _LATEST = ["processed_timestamp", "batch_id", "record_seq", "temperature_c", "pm2_5_level"]
+_CITY_ROWS = """city string, record_seq bigint, processed_timestamp timestamp_ntz, temperature_c double,
+    pm2_5_level double, batch_id string"""
 KEY_BUCKETS = 16
 
 
-def _city_partials(cleaned: DataFrame) -> DataFrame:
-    best = F.max(F.struct(*_LATEST)).alias("best")
-    return cleaned.where(F.col("city").isNotNull()).groupBy("batch_id", "city").agg(best)
+def _best_of(rows: DataFrame, *keys: str) -> DataFrame:
+    """The latest reading of every group of ``keys``."""
+    best = rows.groupBy(*keys).agg(F.max(F.struct(*_LATEST)).alias("best"))
+    return best.select("city", *[F.col(f"best.{c}").alias(c) for c in _LATEST])
 
 
 def _bucket(key="city"):
@@ -188,29 +188,34 @@ def _bucket(key="city"):
 
 def latest_by_city(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None, zone: str = LOCAL_ZONE) -> DataFrame:
     """Each city's latest cleaned reading; a late row wins only when it is
-    later by (processed_timestamp, batch_id, record_seq). The result is a
-    table keyed by city (hash-bucketed); each trigger rewrites only the
-    buckets of the cities it touched."""
-    result = f"{root}/city_latest"
-
-    def keys(partials: DataFrame) -> DataFrame:
-        return partials.select(_bucket().alias("b"))
-
-    def publish(partials: DataFrame, buckets) -> None:
-        wanted = [b[0] for b in buckets]
-        touched = partials.where(_bucket().isin(wanted))
-        latest = touched.groupBy("city").agg(F.max("best").alias("m"))
-        rows = latest.select(
-            "city",
-            F.col("m.batch_id").alias("batch_id"),
-            F.col("m.record_seq").alias("record_seq"),
-            F.col("m.processed_timestamp").alias("processed_timestamp"),
-            F.col("m.temperature_c").alias("temperature_c"),
-            F.col("m.pm2_5_level").alias("pm2_5_level"),
-        ).withColumn("bucket", _bucket())
-        replace_partitions(rows, result, ["bucket"])
-
-    _partials_job(spark, source, root, max_files_per_trigger, zone, _city_partials, "city_latest", keys, publish)
-    if not path_exists(spark, result):
-        return spark.createDataFrame([], "city string, batch_id string, record_seq bigint, processed_timestamp timestamp_ntz, temperature_c double, pm2_5_level double")
-    return spark.read.parquet(result).select("city", "batch_id", "record_seq", "processed_timestamp", "temperature_c", "pm2_5_level")
+    later by (processed_timestamp, batch_id, record_seq).
+
+    A trigger merges the best readings of its batches into a table keyed by
+    city. The other batches' readings are read again only for cities whose
+    latest one came from a touched batch that no longer has it or a later one."""
+    layout, partials, result = Layout(root), f"{root}/city_latest_partials", f"{root}/city_latest"
+    stored_rows = _CITY_ROWS + ", bucket int"
+
+    def process(rows: DataFrame, epoch_id: int) -> None:
+        ids, cleaned = _rebuilt_batches(rows, layout, epoch_id, zone)
+        if not ids:
+            return
+        named = cleaned.where(F.col("city").isNotNull())
+        _replace(_best_of(named, "batch_id", "city"), partials, ["batch_id"], _CITY_ROWS, {(b,) for b in ids})
+        history = _read(spark, partials, _CITY_ROWS).where(F.col("city").isNotNull())
+        fresh = _best_of(history.where(F.col("batch_id").isin(ids)), "city")
+        current = _read(spark, result, stored_rows).where(F.col("city").isNotNull()).drop("bucket")
+        from_touched = F.col("batch_id").isin(ids)
+        newer = fresh.select("city", F.struct(*_LATEST[:3]).alias("new"))
+        gone = current.where(from_touched).join(newer, "city", "left").where(
+            F.col("new").isNull() | (F.col("new") < F.struct(*_LATEST[:3]))
+        ).select("city").checkpoint()
+        merged = current.where(~from_touched).unionByName(fresh)
+        if not gone.isEmpty():
+            merged = merged.unionByName(history.join(gone, "city", "left_semi"))
+        latest = _best_of(merged, "city").withColumn("bucket", _bucket()).checkpoint()
+        _replace(latest, result, ["bucket"], stored_rows, {(b,) for b in range(KEY_BUCKETS)})
+
+    _run(bronze_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(process), layout.checkpoint + "/city_latest")
+    latest = _read(spark, result, stored_rows).where(F.col("city").isNotNull())
+    return latest.select("city", "batch_id", "record_seq", "processed_timestamp", "temperature_c", "pm2_5_level")

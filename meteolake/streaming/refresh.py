@@ -14,12 +14,14 @@ the job resume without loss.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.functions.time import LOCAL_ZONE, batch_local_time
+from meteolake.functions.time import LOCAL_ZONE
 from meteolake.operators.readings import empty_to_null
 from meteolake.operators.reports import daily_reports
-from meteolake.schemas import BRONZE, SILVER_COLUMNS
+from meteolake.operators.silver import quarantine_from_split, silver_from_flat, split_bronze, with_date_keys
+from meteolake.schemas import BRONZE, SILVER_COLUMNS, SILVER_WITH_KEYS
 from meteolake.sources import gold, history
 from meteolake.sources import silver as silver_io
+from meteolake.sources.bronze import JSON_OPTIONS
 from meteolake.sources.lake import replace_partitions
 from meteolake.sources.tables import path_exists
 
@@ -32,6 +34,7 @@ class Layout:
         self.archive = self.root + "/bronze"
         self.silver = self.root + "/silver"
         self.quarantine = self.root + "/quarantine"
+        self.cleaned = self.root + "/cleaned"
         self.history = self.root + "/history/table"
         self.ledger = self.root + "/history/ledger"
         self.ranking = self.root + "/gold/ranking"
@@ -54,7 +57,7 @@ def archive_epoch(rows: DataFrame, layout: Layout, epoch_id: int) -> None:
     replayed after a failure appends its rows again; readers drop those
     repeats by ``record_seq``, which is unique per bronze row.
     """
-    rows.select(*BRONZE.fieldNames()).write.mode("append").partitionBy("batch_id").json(layout.archive)
+    rows.select(*BRONZE.fieldNames()).write.mode("append").options(**JSON_OPTIONS).partitionBy("batch_id").json(layout.archive)
 
 
 def archived_batches(spark: SparkSession, layout: Layout, batch_ids) -> DataFrame:
@@ -64,16 +67,15 @@ def archived_batches(spark: SparkSession, layout: Layout, batch_ids) -> DataFram
     paths = [p for p in paths if path_exists(spark, p)]
     if not paths:
         return spark.createDataFrame([], BRONZE)
-    rows = spark.read.schema(BRONZE).option("basePath", layout.archive).json(paths)
+    rows = spark.read.schema(BRONZE).options(basePath=layout.archive, **JSON_OPTIONS).json(paths)
     return rows.dropDuplicates(["record_seq"]).select(*BRONZE.fieldNames())
 
 
-def batch_dates(spark: SparkSession, batch_ids, zone: str = LOCAL_ZONE) -> list:
-    """Local (year, month, day) of each batch id, from its run time."""
+def batch_dates(spark: SparkSession, batch_ids, zone: str = LOCAL_ZONE) -> dict:
+    """Local (year, month, day) of each batch id that names a run time."""
     ids = spark.createDataFrame([(b,) for b in batch_ids], "batch_id string")
-    local = batch_local_time("batch_id", zone)
-    dates = ids.select(F.year(local).alias("y"), F.month(local).alias("m"), F.dayofmonth(local).alias("d")).distinct()
-    return [(r["y"], r["m"], r["d"]) for r in dates.collect() if r["y"] is not None]
+    dated = with_date_keys(ids, zone).where(F.col("year").isNotNull())
+    return {r["batch_id"]: (r["year"], r["month"], r["day"]) for r in dated.collect()}
 
 
 def silver_of_dates(spark: SparkSession, layout: Layout, dates) -> DataFrame:
@@ -81,7 +83,7 @@ def silver_of_dates(spark: SparkSession, layout: Layout, dates) -> DataFrame:
     paths = [f"{layout.silver}/year={y}/month={m:02d}/day={d:02d}" for y, m, d in dates]
     paths = [p for p in paths if path_exists(spark, p)]
     if not paths:
-        return spark.createDataFrame([], silver_io.SILVER_WITH_KEYS)
+        return spark.createDataFrame([], SILVER_WITH_KEYS)
     return silver_io.read_silver(spark, paths, base=layout.silver)
 
 
@@ -90,33 +92,43 @@ def touched_batch_ids(rows: DataFrame) -> list:
     return sorted(r["batch_id"] for r in rows.select("batch_id").distinct().collect())
 
 
-def rebuild_silver(bronze: DataFrame, layout: Layout, zone: str = LOCAL_ZONE) -> None:
-    """Clean ``bronze`` and replace its batches' silver and quarantine partitions."""
-    silver_io.publish(bronze, layout.silver, layout.quarantine, zone)
-
-
-def refresh_reports(silver: DataFrame, layout: Layout) -> None:
-    """Replace the ranking and summary of every local date in ``silver``
-    (all batches of those dates), each from the date's newest batch."""
-    ranking, summary = daily_reports(silver)
-    gold.write_reports(ranking, layout.ranking)
-    gold.write_reports(summary, layout.summary)
+def rebuild_silver(bronze: DataFrame, layout: Layout, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Clean ``bronze`` and replace its batches' silver and quarantine
+    partitions. Returns the cleaned rows, kept until the next micro-batch."""
+    split = split_bronze(bronze, zone)
+    silver_from_flat(split.where(F.col("accepted")), zone).write.mode("overwrite").parquet(layout.cleaned)
+    cleaned = bronze.sparkSession.read.schema(SILVER_WITH_KEYS).parquet(layout.cleaned)
+    silver_io.write_silver(cleaned, layout.silver)
+    replace_partitions(quarantine_from_split(split), layout.quarantine, ["batch_id"], fmt="json")
+    return cleaned
 
 
 def process_micro_batch(rows: DataFrame, epoch_id: int, layout: Layout, zone: str = LOCAL_ZONE) -> None:
-    """foreachBatch body: archive, rebuild touched batches, load, report."""
+    """foreachBatch body: archive, rebuild touched batches, load, report.
+
+    A late row can take a batch's last survivor away, because the first of
+    repeated readings counts even when it is out of range. Such a batch is
+    left empty in silver and history, and its date's reports follow."""
     spark = rows.sparkSession
     ids = touched_batch_ids(rows)
     if not ids:
         return
     archive_epoch(rows, layout, epoch_id)
-    rebuild_silver(archived_batches(spark, layout, ids), layout, zone)
-    on_dates = silver_of_dates(spark, layout, batch_dates(spark, ids, zone))
-    touched = on_dates.where(F.col("batch_id").isin(ids))
-    loaded = empty_to_null(touched).select(*SILVER_COLUMNS, "batch_id")
-    if not loaded.isEmpty():
-        history.load_batches(loaded, layout.history, layout.ledger)
-    refresh_reports(on_dates, layout)
+    cleaned = rebuild_silver(archived_batches(spark, layout, ids), layout, zone)
+    dates = batch_dates(spark, ids, zone)
+    emptied = sorted(set(ids) - set(touched_batch_ids(cleaned)))
+    for batch_id in emptied:
+        if batch_id in dates:
+            silver_io.clear_batch(spark, layout.silver, dates[batch_id], batch_id)
+    history.clear_batches(spark, emptied, layout.history, layout.ledger)
+    if len(emptied) < len(ids):
+        loaded = empty_to_null(cleaned).select(*SILVER_COLUMNS, "batch_id")
+        history.load_batches(loaded, layout.history, layout.ledger, rebuild=True)
+    days = sorted(set(dates.values()))
+    ranking, summary = daily_reports(silver_of_dates(spark, layout, days))
+    report_dates = ["%04d-%02d-%02d" % day for day in days]
+    gold.replace_reports(ranking, layout.ranking, report_dates)
+    gold.replace_reports(summary, layout.summary, report_dates)
 
 
 def run_refresh(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None, zone: str = LOCAL_ZONE) -> DataFrame:
