@@ -3,10 +3,12 @@ hourly run that chains ingest, transform, load and reports.
 
 The stored response tables stand for the two HTTP endpoints (current
 weather in metric units, and air pollution; 10 s timeout each): one row per
-request made, including timeouts, error statuses and retries. Live fetching
-over HTTP is :func:`meteolake.sources.http.fetch_endpoint`.
+request made, including timeouts, error statuses and retries.
+:func:`poll_and_ingest` asks the live endpoints instead.
 """
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from meteolake.operators.reports import country_summary
 from meteolake.plans.reports import publish_daily_reports
 from meteolake.schemas import SILVER_COLUMNS
 from meteolake.sources import bronze as bronze_io
-from meteolake.sources import gold, history, tables
+from meteolake.sources import gold, history, http, tables
 from meteolake.sources import silver as silver_io
 from meteolake.sources.lake import work_folder
 
@@ -79,23 +81,48 @@ def _bronze_rows(pairs: DataFrame, zone: str) -> DataFrame:
 
 
 def ingest_bronze(spark: SparkSession, tables_dir: str, out_dir: str | None = None, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Pair both endpoints' answers per location-run into bronze envelopes.
-
-    Writes the paired runs once, then from them the envelopes as bronze JSON
-    Lines, one folder per batch, and next to them the skipped location-runs
-    with the failing endpoint. Returns the written pairs (no endpoint key is
-    ever part of the data).
-    """
+    """Pair both endpoints' stored answers per location-run into bronze
+    envelopes; see :func:`archive_answers`."""
+    locations = tables.read_locations(spark, tables_dir)
     root = out_dir or work_folder(spark, "ingest")
-    chosen, locations = _chosen(spark, tables_dir), tables.read_locations(spark, tables_dir)
+    return archive_answers(_chosen(spark, tables_dir), locations, root + "/bronze", root, zone)
+
+
+def archive_answers(chosen: DataFrame, locations: DataFrame, archive: str, run_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Write the paired runs to ``run_dir`` once, then from them the envelopes
+    to the bronze ``archive`` as JSON Lines, one folder per batch, and the
+    skipped location-runs with the failing endpoint to ``run_dir``. Returns
+    the written pairs (no endpoint key is ever part of the data)."""
     found = R.paired_runs(chosen, locations)
-    found.write.mode("overwrite").parquet(root + "/pairs")
-    pairs = spark.read.schema(found.schema).parquet(root + "/pairs")
-    bronze_io.write_bronze(_bronze_rows(pairs, zone), root + "/bronze")
-    R.skipped_runs(chosen, locations).write.mode("overwrite").parquet(root + "/skipped")
+    found.write.mode("overwrite").parquet(run_dir + "/pairs")
+    pairs = chosen.sparkSession.read.schema(found.schema).parquet(run_dir + "/pairs")
+    bronze_io.write_bronze(_bronze_rows(pairs, zone), archive)
+    R.skipped_runs(chosen, locations).write.mode("overwrite").parquet(run_dir + "/skipped")
     return pairs
 
 
+def poll_and_ingest(
+    locations: DataFrame, base_url: str, api_key: str | None, out_dir: str, run_ts=None, transport=http.get, zone: str = LOCAL_ZONE
+) -> DataFrame:
+    """One live run: ask both endpoints about every location, keep the answers
+    under ``out_dir``, and archive the pairs as bronze.
+
+    The answers are stored before anything reads them, so each place costs one
+    request per endpoint. A place that an endpoint fails for is skipped, the
+    others go on. Without a key nothing is requested and a ValueError is raised.
+    """
+    if not api_key:
+        raise ValueError("an API key is needed to poll the endpoints")
+    run_ts = run_ts or datetime.now(timezone.utc).replace(microsecond=0)
+    run_dir = f"{out_dir}/runs/{run_ts.astimezone(timezone.utc):%Y%m%dT%H%M%SZ}"
+    answers = []
+    for endpoint in http.ENDPOINTS:
+        polled = http.fetch_endpoint(locations, endpoint, base_url, api_key, transport, run_ts)
+        polled.write.mode("overwrite").parquet(f"{run_dir}/{endpoint}")
+        answers.append(locations.sparkSession.read.schema(polled.schema).parquet(f"{run_dir}/{endpoint}"))
+    return archive_answers(R.choose(*answers), locations, out_dir + "/bronze", run_dir, zone)
+
+
 def hourly_run(spark: SparkSession, tables_dir: str, run_ts=None, out_dir: str | None = None, zone: str = LOCAL_ZONE) -> DataFrame:
     """One scheduled hour: ingest the run's answers to bronze, clean them to
     silver, load them into the history once, and publish the ranking and

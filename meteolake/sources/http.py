@@ -12,6 +12,9 @@ the answers once (as the response tables) and read them back.
 """
 
 from datetime import datetime, timezone
+from urllib.error import HTTPError
+from urllib.parse import urlencode
+from urllib.request import urlopen
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -27,6 +30,15 @@ ENDPOINTS = {
 TIMEOUT_SECONDS = 10
 
 
+def get(url: str, params: dict, timeout: float) -> tuple[int, str]:
+    """The transport for live runs: one GET request."""
+    try:
+        with urlopen(f"{url}?{urlencode(params)}", timeout=timeout) as answer:
+            return answer.status, answer.read().decode("utf-8", "replace")
+    except HTTPError as error:
+        return error.code, error.read().decode("utf-8", "replace")
+
+
 def fetch_endpoint(locations: DataFrame, endpoint: str, base_url: str, api_key: str, transport, run_ts, partitions: int = 8) -> DataFrame:
     """One request per location to ``endpoint``; rows shaped like the stored
     response tables (response ids are the location ids of this run)."""
