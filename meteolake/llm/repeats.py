@@ -137,7 +137,8 @@ def remove_repeats(
     filed = stored(
         texts.mapInArrow(file, keyed(texts, "id", number("content", "anchor", "around", "first", "last"))), "anchors"
     ).withColumn("at", F.struct("id", "content", "first", "last"))
-    kinds = filed.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min("at").alias("at"))
+    # Read back from a table, the joins below are between plain shuffles, which adaptive execution can split.
+    kinds = stored(filed.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min("at").alias("at")), "kinds")
     mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).filter("kinds > 1 AND least = 1")
     large = F.col("kinds") * (3 * length // 2) > SORTED
     fetched = kinds.join(mixed, "anchor").select("anchor", "around", "at", large.alias("large"))
