@@ -10,7 +10,7 @@ the text, so decoding restores it exactly.
 """
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from heapq import heappop, heappush
 
 import numpy as np
@@ -24,7 +24,7 @@ SPACE = "▁"
 #: Words of up to so many characters are cut side by side, longer ones one by one.
 SHORT = 48
 #: Characters to cut together; bounds a task's memory.
-AT_ONCE = 1 << 19
+AT_ONCE = 1 << 21
 NEVER = np.iinfo(np.int64).max
 GAMMA, MIX = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9
 
@@ -104,17 +104,25 @@ class PieceModel:
         if any(" " in p.lstrip(" ") or "\n" in p for p in ids) or len(byte_ids) < 256:
             raise ValueError("the model needs byte fallback, and pieces with spaces in front only and without line feeds")
         self.byte_ids = np.array([byte_ids[b] for b in range(256)], np.int32)
-        ranked = sorted(ids, key=lambda p: (-spm.get_score(ids[p]), ids[p]))
-        self.merges = {
-            (ids[p[:k]], ids[p[k:]]): rank << 32 | ids[p]
-            for rank, p in enumerate(ranked) for k in range(1, len(p)) if p[:k] in ids and p[k:] in ids
-        }
-        self.table = PairTable(self.merges)
+        self.ranked = {p: ids[p] for p in sorted(ids, key=lambda p: (-spm.get_score(ids[p]), ids[p]))}
         self.characters = np.full(0x110000, -1, np.int32)
         for piece, i in ids.items():
             if len(piece) == 1:
                 self.characters[ord(piece)] = i
 
+    @cached_property
+    def merges(self) -> dict[tuple[int, int], int]:
+        """The merge of each pair of pieces that has one; only encoding needs it."""
+        ids = self.ranked
+        return {
+            (ids[p[:k]], ids[p[k:]]): rank << 32 | ids[p]
+            for rank, p in enumerate(ids) for k in range(1, len(p)) if p[:k] in ids and p[k:] in ids
+        }
+
+    @cached_property
+    def table(self) -> PairTable:
+        return PairTable(self.merges)
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts in one array, and where each text's pieces end.
 
