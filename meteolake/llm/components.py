@@ -17,9 +17,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates two steps until the links stop changing: every node hands its
     larger neighbours to its smallest one, then its smaller neighbours. Both
     keep components intact and shorten paths, so rounds grow with the
-    logarithm of the longest path. Minima are pre-aggregated and stored: the
-    join that follows is then between plain shuffles, where adaptive execution
-    can split a node with very many links.
+    logarithm of the longest path. Minima are pre-aggregated; the join that
+    follows brings all links of a node to one task.
     """
     a, b = links.columns
     links = stored(
@@ -42,7 +41,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     both = links.select(F.col("hi").alias("u"), F.col("lo").alias("v")).union(links.select("lo", "hi"))
-    least = stored(both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")), "least")
+    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
     return (
         both.filter("v > u").join(least, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo"))
         .distinct()
@@ -50,7 +49,6 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    links = stored(links, "links")
-    least = stored(links.groupBy("hi").agg(F.min("lo").alias("m")), "least")
+    least = links.groupBy("hi").agg(F.min("lo").alias("m"))
     moved = links.join(least, "hi").filter("lo != m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
     return moved.union(least.select("hi", F.col("m").alias("lo"))).distinct()
