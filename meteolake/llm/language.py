@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,20 +82,24 @@ def identify_language(
 ) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, the share of the best language (0 to 1).
 
-    The classifier learns from about ``per_language`` texts of each language,
-    picked by a hash of the text among rows where ``learn`` holds and
-    ``lang_col`` is known, and then reads nothing but the text. Null texts and
+    The classifier learns from ``per_language`` different texts of each
+    language, or all if it has fewer: those with the smallest hashes among rows
+    where ``learn`` holds and ``lang_col`` is known. Copies count once. It then
+    reads nothing but the text. Null texts and
     texts without a letter are ``und`` with score 0, and so is everything when
     there is nothing to learn from. Columns of these two names are replaced.
     """
     known = docs.filter(learn & F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-    counts = {r[0]: r[1] for r in known.groupBy(lang_col).count().collect()}
+    known = known.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("hash"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    smallest = known.select("lang", "hash").distinct().withColumn("rank", rank).filter(F.col("rank") <= per_language)
+    last = {r[0]: r[1] for r in smallest.groupBy("lang").agg(F.max("hash")).collect()}
     others = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    if counts:
-        shares = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))])
-        drawn = F.pmod(F.xxhash64(text_col), F.lit(1_000_003)) < shares[F.col(lang_col)] * 1_000_003
-        sample = known.filter(drawn).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-        rows = sample.mapInArrow(_sampled, "lang string, grams binary").collect()
+    if last:
+        limits = F.create_map(*[F.lit(x) for pair in last.items() for x in pair])
+        sample = known.filter(F.col("hash") <= limits[F.col("lang")]).dropDuplicates(["lang", "hash"])
+        rows = sample.select("lang", "text", "hash").mapInArrow(_sampled, "lang string, grams binary, hash long").collect()
+        rows.sort(key=lambda r: (r.lang, r.hash))
         names, matrix = fit([np.frombuffer(r.grams, np.int32) for r in rows], [r.lang for r in rows], landmarks, ridge)
     else:
         names, matrix = [], np.zeros((PLACES, 1), np.float32)
@@ -122,4 +126,4 @@ def identify_language(
 def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         grams = [ngrams(t.as_py()).tobytes() for t in batch.column(1)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(grams, pa.binary())], ["lang", "grams"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(grams, pa.binary()), batch.column(2)], ["lang", "grams", "hash"])
