@@ -139,7 +139,9 @@ def remove_repeats(
     ).withColumn("at", F.struct("id", "content", "first", "last"))
     # Read back from a table, the joins below are between plain shuffles, which adaptive execution can split.
     kinds = stored(filed.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min("at").alias("at")), "kinds")
-    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).filter("kinds > 1 AND least = 1")
+    # Where all copies go, surroundings that occur twice go whole, so only one that occurs once needs the search.
+    searched = "kinds > 1" if keep_first else "kinds > 1 AND least = 1"
+    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).filter(searched)
     large = F.col("kinds") * (3 * length // 2) > SORTED
     fetched = kinds.join(mixed, "anchor").select("anchor", "around", "at", large.alias("large"))
     wanted = fetched.groupBy("at.id", "at.content").agg(
