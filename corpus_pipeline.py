@@ -1,9 +1,10 @@
 """Turn a table of documents into piece ids that a language model can train on.
 
 Each stage takes ``(spark, docs, tables_dir)`` and returns a DataFrame that is
-written as Parquet before the next stage reads it. All but the last keep the
-columns of ``docs``. Stages address documents by ``doc_id``; rows without one
-do not pass the second stage.
+written as Parquet before the next stage reads it. The first numbers the rows
+in ``ROW`` and the last drops that column; all others stay. Stages tell
+documents apart by it, so rows with a null or repeated ``doc_id`` are documents
+like any other.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,25 +14,29 @@ from meteolake.llm import decontamination, personal_data, pieces, quality, simha
 from meteolake.llm.common import stored
 from meteolake.llm.queries import piece_model
 
+ROW = "_row"
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that no quality rule rejects."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    return quality.judged(docs, labels).filter("kept").select(docs.columns)
+    kept = quality.judged(docs, labels).filter("kept").select(docs.columns)
+    return kept.withColumn(ROW, F.monotonically_increasing_id())
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of documents with nearly the same words, the one with the smallest id."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, max_distance=4)
-    first = groups.filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Of documents with nearly the same words, the one with the smallest id, and of equal ids the first row."""
+    named = docs.select(F.struct("doc_id", ROW).alias("key"), "text")
+    groups = simhash.near_duplicates(named, id_col="key", shingle_words=4, max_distance=4)
+    first = groups.filter("key = component_id").select(F.col("key")[ROW].alias(ROW))
+    return docs.join(first, ROW, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without a passage of a benchmark item."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    leaks = decontamination.contamination(docs, benchmark).filter(F.size("spans") > 0).select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    leaks = decontamination.contamination(docs, benchmark, id_col=ROW).filter(F.size("spans") > 0).select(ROW)
+    return docs.join(leaks, ROW, "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -43,7 +48,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with their piece ids under merge-dropout."""
-    return pieces.encode_pieces(docs, piece_model(), dropout=0.1)
+    return pieces.encode_pieces(docs.drop(ROW), piece_model(), dropout=0.1)
 
 
 STAGES = [
