@@ -27,8 +27,9 @@ GEAR = np.random.default_rng(2024).integers(0, 1 << 32, 256, dtype=np.uint32)
 def boundaries(data: bytes, smallest: int, mean: int, largest: int) -> list[int]:
     """Ends of the chunks of ``data``, never inside a UTF-8 character.
 
-    Chunks hold ``smallest`` to about ``largest`` bytes, the last one maybe
-    fewer. Where no boundary comes in time, one is set at ``largest``.
+    Chunks hold ``smallest`` to about ``largest`` bytes. Where no boundary comes
+    in time, one is set at ``largest``. A rest of fewer than ``smallest`` bytes
+    belongs to the chunk before it; a text that short is one chunk.
     """
     octets = np.frombuffer(data, np.uint8)
     shift = np.uint32(32 - max(1, (mean - smallest).bit_length() - 1))
@@ -51,8 +52,10 @@ def boundaries(data: bytes, smallest: int, mean: int, largest: int) -> list[int]
             while last < octets.size and data[last] & 0xC0 == 0x80:
                 last += 1
             ends.append(last)
-        if cut - last >= smallest or cut == octets.size and cut > last:
+        if cut - last >= smallest:
             ends.append(last := cut)
+    if last < octets.size:
+        ends[-1:] = [octets.size]
     return ends
 
 
@@ -80,8 +83,9 @@ def deduplicated_chunks(
     A null text stays null and an empty one empty, without chunks. Rows that
     are equal in id and text count as one document and get the same result.
     Rows that share only the id are ordered by a hash of their texts; a null id
-    comes first. Chunks shorter than ``smallest``, which only end texts, always
-    stay. Columns besides the two named ones are neither read nor returned.
+    comes first. A text shorter than ``smallest`` is one chunk, so its later
+    copies become empty like those of any other text. Columns besides the two
+    named ones are neither read nor returned.
 
     Only digests are grouped: a very frequent chunk is reduced to its first
     place and a count before the shuffle, and adaptive execution can split its
@@ -95,10 +99,9 @@ def deduplicated_chunks(
             rows, places, digests = [], [], []
             for row, text in enumerate(batch.column(2)):
                 data, parts = spans(text.as_py(), *sizes)
-                kept = [(place, data[i:j]) for place, (i, j) in enumerate(parts) if j - i >= smallest]
-                rows += [row] * len(kept)
-                places += [place for place, _ in kept]
-                digests += [xxhash.xxh3_128_digest(part) for _, part in kept]
+                rows += [row] * len(parts)
+                places += range(len(parts))
+                digests += [xxhash.xxh3_128_digest(data[i:j]) for i, j in parts]
             ids = [batch.column(k).take(pa.array(rows, pa.int64())) for k in (0, 1)]
             yield pa.RecordBatch.from_arrays(
                 [*ids, pa.array(places, pa.int32()), pa.array(digests, pa.binary())], ["id", "content", "place", "digest"]

@@ -114,10 +114,9 @@ def test_chunks_keep_first_copies_only(docs):
         assert b"".join(data[i:j] for i, j in parts) == data
         left = []
         for i, j in parts:
-            if j - i < 32 or data[i:j] not in seen:
+            if data[i:j] not in seen:
                 left.append(data[i:j])
-            if j - i >= 32:
-                seen.add(data[i:j])
+            seen.add(data[i:j])
         expected[k] = None if text is None else b"".join(left).decode()
     got = chunks.deduplicated_chunks(docs, smallest=32, mean=64, largest=512).collect()
     assert {r.doc_id: r.text for r in got} == expected
