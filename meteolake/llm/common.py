@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,3 +31,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def keyed(df: DataFrame, key: str, fields: list[T.StructField]) -> T.StructType:
     """A schema of ``key`` with its own type, followed by ``fields``."""
     return T.StructType([T.StructField(key, df.schema[key].dataType), *fields])
+
+
+def best(scores: np.ndarray, order: np.ndarray, k: int) -> np.ndarray:
+    """Positions of the ``k`` highest scores, ties to the smallest ``order``; in no order themselves."""
+    if len(scores) <= k:
+        return np.arange(len(scores))
+    least = np.partition(scores, -k)[-k]
+    above, ties = np.flatnonzero(scores > least), np.flatnonzero(scores == least)
+    return np.concatenate([above, ties[np.argsort(order[ties])[: k - len(above)]]])

@@ -8,7 +8,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.llm import chunks, decontamination, language, personal_data, pieces, quality, repeats, sharding, simhash, web_pages
+from meteolake.llm import (
+    chunks, decontamination, inner_products, language, lexical, personal_data, pieces, quality, repeats, sharding, simhash, web_pages
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -102,3 +104,13 @@ def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the 400-byte strings that occur twice."""
     found = repeats.remove_repeats(_table(spark, tables_dir, "documents"), length=400, keep_first=False)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth vector with all others."""
+    return inner_products.top_products(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents whose words match each benchmark item best."""
+    return lexical.ranked_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), k=20)
