@@ -8,12 +8,14 @@ turns ``"15.5"`` into NULL in a double field.
 ``try_parse_json`` stops after the first complete value and ignores trailing
 text, so :func:`parse_strict` also requires the text to be exactly one JSON
 value: wrapped as ``[text,0]`` it must be an array of exactly two elements, and
-it is parsed as the only field of an object, which nothing may follow. An
-object that repeats a key is invalid unless the session sets
-``spark.sql.variant.allowDuplicateKeys``; then its last value counts.
+it is parsed as the only field of an object, which nothing may follow.
+
+If an object repeats a key, its last value counts. Spark calls such an object
+invalid unless the session says otherwise, so whoever parses a table's column
+calls :func:`accept_repeated_keys` first.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.functions._col import as_col
@@ -22,6 +24,11 @@ from meteolake.functions._col import as_col
 KINDS = ("object", "array", "string", "number", "boolean", "null", "invalid")
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the last value of a repeated key count, for all plans made in this session from now on."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_strict(c) -> Column:
     """Text to VARIANT, or NULL when the text is not exactly one JSON value."""
     c = as_col(c)

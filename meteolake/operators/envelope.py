@@ -12,7 +12,7 @@ whole envelope is rejected while the rest of the batch continues.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteolake.functions.json import is_object, json_kind, parse_strict, path_present, path_string, path_text
+from meteolake.functions.json import accept_repeated_keys, is_object, json_kind, parse_strict, path_present, path_string, path_text
 from meteolake.functions.time import LOCAL_ZONE, batch_local_time, parse_local_timestamp
 
 ENV = "_env"
@@ -66,6 +66,7 @@ def parse_envelopes(bronze: DataFrame, raw: str = "raw") -> DataFrame:
     never substitutes the parse into each of the two dozen checks that read
     the envelope, and every line is parsed exactly once.
     """
+    accept_repeated_keys(bronze.sparkSession)
     return bronze.withColumn(ENV, F.explode(F.array(parse_strict(raw))))
 
 

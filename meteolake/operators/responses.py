@@ -11,7 +11,7 @@ costs a single shuffle.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meteolake.functions.json import usable_body
+from meteolake.functions.json import accept_repeated_keys, usable_body
 from meteolake.functions.time import LOCAL_ZONE, instant_local_time, iso_text
 
 ENDPOINTS = ("weather", "pollution")
@@ -20,6 +20,7 @@ KEY = ["location_id", "run_ts"]
 
 def tag_usable(responses: DataFrame, endpoint: str) -> DataFrame:
     """Responses with ``endpoint`` and ``usable`` columns."""
+    accept_repeated_keys(responses.sparkSession)
     usable = (F.col("http_status") == F.lit(200)) & usable_body("body")
     return responses.withColumns({"endpoint": F.lit(endpoint), "usable": F.coalesce(usable, F.lit(False))})
 

@@ -9,6 +9,8 @@ replaces it instead of adding to it.
 """
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +32,19 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/meteolake/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def staged(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``df`` evaluated once and kept in a work folder of its own, which is
+    removed at the end. Several outputs can then be built from it, and a lost
+    executor costs none of it."""
+    spark = df.sparkSession
+    path = work_folder(spark, name)
+    df.write.parquet(path)
+    yield spark.read.schema(df.schema).parquet(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_cols, fmt: str = "parquet", **options) -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing exactly the
     partitions it contains; other partitions under ``path`` are kept.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.schemas import SILVER, SILVER_COLUMNS, SILVER_WITH_KEYS
-from meteolake.sources.lake import clear_partition, replace_partitions
+from meteolake.sources.lake import clear_partition, replace_partitions, staged
 from meteolake.sources.tables import path_exists
 
 CSV_OPTIONS = {
@@ -52,18 +52,31 @@ def read_silver(spark: SparkSession, root, base: str | None = None) -> DataFrame
 def publish(bronze: DataFrame, silver_root: str, quarantine_root: str, zone: str | None = None) -> None:
     """Clean ``bronze`` into silver under ``silver_root`` and its rejected
     envelopes, with their reason, under ``quarantine_root``; both replace
-    the partitions of the batches present.
-
-    Bronze is scanned once for each: parsing is cheap next to keeping the
-    flattened table on executors.
+    the partitions of the batches present, also of those that have no silver
+    row or no rejected envelope any more.
     """
     from meteolake.functions.time import LOCAL_ZONE
-    from meteolake.operators.silver import quarantine_from_split, silver_from_flat, split_bronze
+    from meteolake.operators.silver import quarantine_from_split, silver_from_flat, split_bronze, with_date_keys
 
     zone = zone or LOCAL_ZONE
-    split = split_bronze(bronze, zone)
-    write_silver(silver_from_flat(split.where(F.col("accepted")), zone), silver_root)
-    replace_partitions(quarantine_from_split(split), quarantine_root, ["batch_id"], fmt="json")
+    spark = bronze.sparkSession
+    with staged(split_bronze(bronze, zone), "flattened") as split:
+        silver = silver_from_flat(split.where(F.col("accepted")), zone)
+        rejected = quarantine_from_split(split)
+        if path_exists(spark, silver_root):
+            dated = with_date_keys(_without(split, silver), zone).where(F.col("year").isNotNull())
+            for row in dated.collect():
+                clear_batch(spark, silver_root, (row["year"], row["month"], row["day"]), row["batch_id"])
+        if path_exists(spark, quarantine_root):
+            for row in _without(split, rejected).collect():
+                clear_partition(spark, f"{quarantine_root}/batch_id={row['batch_id']}", rejected.drop("batch_id").schema, "json")
+        write_silver(silver, silver_root)
+        replace_partitions(rejected, quarantine_root, ["batch_id"], fmt="json")
+
+
+def _without(all_rows: DataFrame, some: DataFrame) -> DataFrame:
+    """The batch ids (one per hourly run) that only ``all_rows`` has."""
+    return all_rows.select("batch_id").distinct().join(some.select("batch_id").distinct(), "batch_id", "left_anti")
 
 
 def clear_batch(spark: SparkSession, root: str, date, batch_id: str) -> None:

@@ -144,3 +144,17 @@ def test_iso_text(spark):
 def test_batch_local_time(spark):
     assert one(spark, T.batch_local_time, "20260120T120000Z") == datetime(2026, 1, 20, 9, 0, 0)
     assert one(spark, T.batch_local_time, "not a batch") is None
+
+
+def test_last_value_of_a_repeated_key_counts(spark):
+    from meteolake.operators.envelope import classify, flatten_classified
+    from meteolake.operators.responses import tag_usable
+
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    raw = '{"city_metadata": 1, "city_metadata": {"name": "A", "name": "B"}}'
+    rows = spark.createDataFrame([(1, "20260120T120000Z", raw)], "record_seq long, batch_id string, raw string")
+    found = flatten_classified(classify(rows)).first()
+    assert (found["accepted"], found["city"]) == (True, "B")
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    answers = spark.createDataFrame([(200, '{"a": 1, "a": 2}')], "http_status int, body string")
+    assert tag_usable(answers, "weather").first()["usable"]

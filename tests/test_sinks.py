@@ -110,3 +110,18 @@ def test_loading_no_rows_writes_no_ledger_rows(spark, tmp_path):
 
     empty = spark.createDataFrame([], history.HISTORY_SCHEMA)
     assert history.load_batches(empty, str(tmp_path / "t"), str(tmp_path / "l")).count() == 0
+
+
+def test_rerun_clears_what_a_batch_no_longer_has(spark, tmp_path):
+    # Made-up envelopes: one good reading and one that is no object, then the other way round.
+    def run(first, second):
+        good = json.dumps({"city_metadata": {"name": "P"}, "weather_raw_data": {"main": {"temp": 15.0}}})
+        raw = {"good": good, "rejected": "42"}
+        rows = [(1, "20260120T120000Z", "f.json", None, raw[first]), (2, "20260120T130000Z", "g.json", None, raw[second])]
+        return B.publish_silver(spark.createDataFrame(rows, BRONZE), str(tmp_path))
+
+    for first, second in [("good", "rejected"), ("rejected", "good"), ("good", "good"), ("rejected", "rejected")]:
+        kinds = [first, second]
+        assert sorted(r["record_seq"] for r in run(first, second).collect()) == [i for i in (1, 2) if kinds[i - 1] == "good"]
+        left = spark.read.schema("record_seq long, raw string").json(str(tmp_path / "quarantine")).collect()
+        assert sorted(r["record_seq"] for r in left) == [i for i in (1, 2) if kinds[i - 1] == "rejected"]
