@@ -31,6 +31,12 @@ def batch_instant(batch_id) -> Column:
     return F.try_to_timestamp(F.when(b.rlike(_BATCH_ID_PATTERN), b), F.lit("yyyyMMdd'T'HHmmssX"))
 
 
+def batch_id_of_local_time(local, zone: str = LOCAL_ZONE) -> Column:
+    """The batch id of a run at a local wall clock (TIMESTAMP_NTZ); of a wall
+    clock that occurs twice, the earlier one."""
+    return F.date_format(F.convert_timezone(F.lit(zone), F.lit("UTC"), as_col(local)), BATCH_ID_FORMAT)
+
+
 def batch_local_time(batch_id, zone: str = LOCAL_ZONE) -> Column:
     """Batch id to the local wall clock of the run in ``zone`` (TIMESTAMP_NTZ)."""
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), batch_utc_wall(batch_id))

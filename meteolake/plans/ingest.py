@@ -102,13 +102,15 @@ def archive_answers(chosen: DataFrame, locations: DataFrame, archive: str, run_d
 
 
 def poll_and_ingest(
-    locations: DataFrame, base_url: str, api_key: str | None, out_dir: str, run_ts=None, transport=http.get, zone: str = LOCAL_ZONE
+    locations: DataFrame, base_url: str, api_key: str | None, out_dir: str, run_ts=None, transport=http.get, zone: str = LOCAL_ZONE,
+    more_params: tuple[str, ...] = (),
 ) -> DataFrame:
     """One live run: ask both endpoints about every location, keep the answers
     under ``out_dir``, and archive the pairs as bronze.
 
-    The answers are stored before anything reads them, so each place costs one
-    request per endpoint. A place that an endpoint fails for is skipped, the
+    Sent requests are recorded and the answers stored before anything reads
+    them, so each place costs one request per endpoint, also when tasks are
+    retried or the run is started again with the same ``run_ts``. A place that an endpoint fails for is skipped, the
     others go on. Without a key nothing is requested and a ValueError is raised.
     """
     if not api_key:
@@ -117,7 +119,9 @@ def poll_and_ingest(
     run_dir = f"{out_dir}/runs/{run_ts.astimezone(timezone.utc):%Y%m%dT%H%M%SZ}"
     answers = []
     for endpoint in http.ENDPOINTS:
-        polled = http.fetch_endpoint(locations, endpoint, base_url, api_key, transport, run_ts)
+        polled = http.fetch_endpoint(
+            locations, endpoint, base_url, api_key, transport, run_ts, sent=run_dir + "/sent", more_params=more_params
+        )
         polled.write.mode("overwrite").parquet(f"{run_dir}/{endpoint}")
         answers.append(locations.sparkSession.read.schema(polled.schema).parquet(f"{run_dir}/{endpoint}"))
     return archive_answers(R.choose(*answers), locations, out_dir + "/bronze", run_dir, zone)

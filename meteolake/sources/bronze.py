@@ -8,6 +8,7 @@ tasks, unlike one JSON array per file. Rewriting a batch replaces its folder.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meteolake.functions.json import accept_repeated_keys
 from meteolake.schemas import BRONZE
 from meteolake.sources.lake import replace_partitions
 from meteolake.sources.tables import path_exists
@@ -33,7 +34,9 @@ def read_bronze_arrays(spark: SparkSession, path: str, pattern: str = "*.json")
     """Read archives stored as one JSON array of envelopes per file.
 
     Each file is one record of the text source (``wholetext``), so files
-    are spread over tasks but a single file is never split. Elements keep
+    are spread over tasks but a single file is never split. Its elements are
+    parsed one by one, so the size limit of a variant holds for each of them
+    and not for the file. Elements keep
     their order as ``record_seq`` (0-based) and are re-serialised as JSON
     text in ``raw``; ``file_name`` is the file's base name. A file that is
     not a JSON array yields one row with NULL ``record_seq`` and the file's
@@ -46,7 +49,10 @@ def read_bronze_arrays(spark: SparkSession, path: str, pattern: str = "*.json")
         .text(path, wholetext=True)
         .select(F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file_name"), "value")
     )
-    parsed = files.withColumn("_arr", F.try_variant_get(F.try_parse_json("value"), "$", "array<variant>"))
+    accept_repeated_keys(spark)
+    one_value = F.json_array_length(F.concat(F.lit("["), "value", F.lit(",0]"))) == 2
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = files.withColumn("_arr", F.when(one_value, F.from_json("value", "array<variant>", strict)))
     good = parsed.where(F.col("_arr").isNotNull()).select(
         "file_name", F.posexplode("_arr").alias("record_seq", "_elem")
     )

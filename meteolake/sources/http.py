@@ -7,8 +7,9 @@ raises on network errors. The API key is passed only to the transport, never
 stored in a column or an error message, and a failed call yields a row with
 a NULL status and body instead of failing the job.
 
-Task retries and repeated actions repeat requests, so a caller should write
-the answers once (as the response tables) and read them back.
+Repeated actions repeat requests, so a caller should write the answers once (as
+the response tables) and read them back. With a folder for the record of sent
+requests, a retried task does not ask a second time (see ``sent``).
 """
 
 from datetime import datetime, timezone
@@ -20,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from meteolake.schemas import RESPONSES
+from meteolake.sources.sent import SentRequests
 
 # Current weather in metric units, and air pollution: path and extra query
 # parameters of each endpoint.
@@ -39,21 +41,33 @@ def get(url: str, params: dict, timeout: float) -> tuple[int, str]:
         return error.code, error.read().decode("utf-8", "replace")
 
 
-def fetch_endpoint(locations: DataFrame, endpoint: str, base_url: str, api_key: str, transport, run_ts, partitions: int = 8) -> DataFrame:
+def fetch_endpoint(
+    locations: DataFrame, endpoint: str, base_url: str, api_key: str, transport, run_ts, partitions: int = 8,
+    sent: str | None = None, more_params: tuple[str, ...] = (),
+) -> DataFrame:
     """One request per location to ``endpoint``; rows shaped like the stored
-    response tables (response ids are the location ids of this run)."""
+    response tables (response ids are the location ids of this run).
+
+    ``sent`` names the folder that records the requests. Columns named in
+    ``more_params`` are sent as query parameters of the same names."""
     path, extra = ENDPOINTS[endpoint]
     url = base_url.rstrip("/") + path
 
     def poll(batches):
+        record = SentRequests(sent) if sent else None
         for pdf in batches:
             out = []
             for row in pdf.itertuples(index=False):
                 params = {"lat": row.lat, "lon": row.lon, "appid": api_key, **extra}
-                try:
-                    status, body = transport(url, params, TIMEOUT_SECONDS)
-                except Exception:
-                    status, body = None, None
+                params |= {name: getattr(row, name) for name in more_params}
+
+                def ask():
+                    try:
+                        return transport(url, params, TIMEOUT_SECONDS)
+                    except Exception:
+                        return None, None
+
+                status, body = record.once(f"{endpoint}/{row.location_id}", ask) if record else ask()
                 out.append(
                     {
                         "response_id": row.location_id,
@@ -66,4 +80,4 @@ def fetch_endpoint(locations: DataFrame, endpoint: str, base_url: str, api_key:
                 )
             yield pd.DataFrame(out, columns=RESPONSES.fieldNames())
 
-    return locations.repartition(partitions).mapInPandas(poll, RESPONSES)
+    return locations.repartition(partitions, "location_id").mapInPandas(poll, RESPONSES)
