@@ -11,7 +11,8 @@ costs a single shuffle.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meteolake.functions.json import accept_repeated_keys, usable_body
+from meteolake.functions.json import accept_repeated_keys, parse_strict, path_string, usable_body
+from meteolake.functions.text import strip_text
 from meteolake.functions.time import LOCAL_ZONE, instant_local_time, iso_text
 
 ENDPOINTS = ("weather", "pollution")
@@ -218,3 +219,35 @@ def stale_locations(chosen: DataFrame, locations: DataFrame, min_runs: int = 3)
     return out.where(F.col("_last").isNull() | (F.col("runs_since") >= F.lit(min_runs))).select(
         "location_id", "name", "last_paired_run", "runs_since"
     )
+
+
+def country_code(c):
+    """A country code in upper case without surrounding white space; a blank one is NULL."""
+    code = F.upper(strip_text(c))
+    return F.when(code != F.lit(""), code)
+
+
+def country_mismatches(locations: DataFrame, listed: DataFrame, weather: DataFrame) -> DataFrame:
+    """Per polled place, the country it is listed under, the one that the
+    weather endpoint reports most often (ties to the first code), how many
+    answers name a country, and how many name another than the listed one.
+
+    Answers are reduced to one row per place and code before any join.
+    """
+    accept_repeated_keys(weather.sparkSession)
+    answers = weather.where(F.col("http_status") == 200).withColumn("_body", F.explode(F.array(parse_strict("body"))))
+    codes = answers.select("location_id", country_code(path_string("_body", "$.sys.country")).alias("_code")).where("_code IS NOT NULL")
+    counts = codes.groupBy("location_id", "_code").agg(F.count(F.lit(1)).alias("_n"))
+    expected = listed.select("location_id", country_code("country").alias("expected_country"))
+    compared = counts.join(expected, "location_id", "left").groupBy("location_id").agg(
+        F.min(F.struct(-F.col("_n"), "_code"))["_code"].alias("reported_country"),
+        F.sum("_n").alias("answers"),
+        F.sum(F.when(F.col("_code") != F.col("expected_country"), F.col("_n")).otherwise(0)).alias("_differ"),
+    )
+    return locations.select("location_id").join(expected, "location_id", "left").join(compared, "location_id", "left").select(
+        "location_id",
+        "expected_country",
+        "reported_country",
+        F.coalesce("answers", F.lit(0)).cast("bigint").alias("answers"),
+        F.when(F.col("expected_country").isNotNull(), F.coalesce("_differ", F.lit(0)).cast("bigint")).alias("mismatches"),
+    )

@@ -173,6 +173,32 @@ def stale_locations(spark: SparkSession, tables_dir: str, min_runs: int = 3) ->
     return R.stale_locations(_chosen(spark, tables_dir), tables.read_locations(spark, tables_dir), min_runs)
 
 
+def country_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The country that each place is listed under against the one its weather answers report."""
+    return R.country_mismatches(
+        tables.read_locations(spark, tables_dir),
+        tables.read_table(spark, tables_dir, "location_countries"),
+        tables.weather_responses(spark, tables_dir),
+    )
+
+
+COUNTRY_MISMATCHES_SQL = r"""
+WITH e AS (SELECT location_id, nullif(upper(regexp_replace(country, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')), '') AS expected_country
+           FROM location_countries),
+w AS (SELECT location_id, CASE WHEN coalesce(json_valid(body), false) THEN
+        CASE WHEN json_type(body, '$.sys.country') = 'VARCHAR' THEN
+          nullif(upper(regexp_replace(json_extract_string(body, '$.sys.country'), '^[\s\pZ]+|[\s\pZ]+$', '', 'g')), '') END END AS code
+      FROM weather_responses WHERE http_status = 200),
+n AS (SELECT location_id, code, count(*) AS n FROM w WHERE code IS NOT NULL GROUP BY ALL),
+r AS (SELECT n.location_id, arg_min(code, (-n, code)) AS reported_country, sum(n)::BIGINT AS answers,
+        coalesce(sum(n) FILTER (WHERE code <> expected_country), 0)::BIGINT AS differ
+      FROM n LEFT JOIN e USING (location_id) GROUP BY n.location_id)
+SELECT l.location_id, expected_country, reported_country, coalesce(answers, 0) AS answers,
+  CASE WHEN expected_country IS NOT NULL THEN coalesce(differ, 0) END AS mismatches
+FROM locations l LEFT JOIN e USING (location_id) LEFT JOIN r USING (location_id)
+"""
+
+
 # A usable answer: status 200 and a body that is one JSON object with a key.
 _USABLE = """(http_status = 200 AND CASE WHEN coalesce(json_valid(body), false)
   THEN json_type(body) = 'OBJECT' AND len(json_keys(body)) > 0 ELSE false END)"""

@@ -125,6 +125,8 @@ SUMMARY_MEASURES = [
     "o3_level",
 ]
 
+LOCATION_COUNTRIES = StructType([StructField("location_id", LongType(), True), StructField("country", StringType(), True)])
+
 # Columns of the pollution ranking, in report order.
 RANKING_COLUMNS = [
     "city",
@@ -143,6 +145,7 @@ RANKING_COLUMNS = [
 
 __all__ = [
     "LOCATIONS",
+    "LOCATION_COUNTRIES",
     "RESPONSES",
     "BRONZE",
     "LOAD_LOG",

@@ -16,6 +16,7 @@ TABLE_SCHEMAS = {
     "bronze_records": schemas.BRONZE,
     "observations": schemas.OBSERVATIONS,
     "load_log": schemas.LOAD_LOG,
+    "location_countries": schemas.LOCATION_COUNTRIES,
 }
 
 

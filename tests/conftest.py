@@ -12,6 +12,7 @@ TABLES = [
     "bronze_records",
     "observations",
     "load_log",
+    "location_countries",
 ]
 
 
