@@ -4,7 +4,8 @@ A gear rolling hash runs over a text's bytes; a chunk ends where the hash
 matches a mask. Boundaries depend only on the bytes just before them, so text
 inserted in front of a passage moves its chunks along without changing them,
 and a passage that several documents share is cut into the same chunks
-everywhere. Chunks with equal digests are copies; all but the first go.
+everywhere. Chunks with equal digests are copies; all but the first go, unless
+they stand alone: one sentence that also occurs elsewhere is no copied passage.
 """
 
 from collections.abc import Iterator
@@ -66,6 +67,19 @@ def spans(text: str | None, smallest: int, mean: int, largest: int) -> tuple[byt
     return data, list(zip([0, *ends], ends))
 
 
+def copied_runs(parts: list[tuple[int, int]], copies: set[int], shortest: int) -> set[int]:
+    """Those of the places in ``copies`` that are part of an unbroken run of at least ``shortest`` bytes, or of a whole text."""
+    found, run = set(), []
+    for place in range(len(parts) + 1):
+        if place in copies:
+            run.append(place)
+        elif run:
+            if parts[run[-1]][1] - parts[run[0]][0] >= shortest or len(run) == len(parts):
+                found.update(run)
+            run = []
+    return found
+
+
 def deduplicated_chunks(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -73,8 +87,11 @@ def deduplicated_chunks(
     smallest: int = 32,
     mean: int = 64,
     largest: int = 512,
+    shortest_run: int = 128,
 ) -> DataFrame:
-    """Remove every chunk that occurred before, in id order and within texts.
+    """Remove every chunk that occurred before, in id order and within texts,
+    where such chunks follow each other for at least ``shortest_run`` bytes or
+    make up the whole text.
 
     Returns one row per input row: ``id_col``, ``n_chunks``, ``n_removed``
     (chunks), ``n_bytes``, ``removed_bytes`` and ``text``, the chunks that stay
@@ -124,7 +141,7 @@ def deduplicated_chunks(
             out = []
             for text, removed in zip(batch.column(1), batch.column(2)):
                 data, parts = spans(text.as_py(), *sizes)
-                gone = set(removed.as_py() or ())
+                gone = copied_runs(parts, set(removed.as_py() or ()), shortest_run)
                 rest = b"".join(data[i:j] for place, (i, j) in enumerate(parts) if place not in gone)
                 left = rest.decode("utf-8", "surrogatepass") if text.is_valid else None
                 out.append((len(parts), len(gone), len(data), len(data) - len(rest), left))

@@ -9,7 +9,6 @@ landmarks and regressions combine into one matrix of n-grams by languages, and
 a batch of texts is scored by multiplying its sparse presence matrix with it.
 """
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +21,6 @@ LONGEST = 4
 #: N-grams share this many hashed places.
 PLACES = 1 << 17
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 #: ASCII characters that are not letters count as one blank.
 FOLDED = np.array([c if chr(c).isalpha() else 32 for c in range(128)], np.uint32)
 BLOCK = 1 << 20
@@ -110,7 +108,7 @@ def identify_language(
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index(text_col)).to_pylist()
             found, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
-            able = [k for k, t in enumerate(texts) if names and t and LETTER.search(t)]
+            able = [k for k, t in enumerate(texts) if names and t and any(map(str.isalpha, t))]
             for k in range(0, len(able), 64):
                 some = able[k : k + 64]
                 raised = np.exp(4 * _multiply([ngrams(texts[i]) for i in some], matrix).astype(float))

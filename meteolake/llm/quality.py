@@ -63,17 +63,17 @@ def with_rule_statistics(docs: DataFrame, text_col: str) -> DataFrame:
     count = lambda pattern: (F.length(text) - F.length(F.regexp_replace(text, pattern, ""))).cast("long")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     counted = docs.withColumns({
-        "n_chars_in_text": F.length(text),
+        "__chars": F.length(text),
         "n_symbols": count(SYMBOLS),
         "n_upper": count(r"\p{Lu}+"),
-        "line_counts": let(lines, lambda x: F.array(F.size(x), F.size(x) - F.size(F.array_distinct(x)))),
+        "__lines": let(lines, lambda x: F.array(F.size(x), F.size(x) - F.size(F.array_distinct(x)))),
     })
     share = lambda part, whole: F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
-    return counted.withColumns({"n_lines": F.col("line_counts")[0], "n_dup_lines": F.col("line_counts")[1].cast("long")}).withColumns({
-        "symbol_share": share("n_symbols", "n_chars_in_text"),
-        "upper_share": share("n_upper", "n_chars_in_text"),
-        "dup_line_share": share("n_dup_lines", "n_lines"),
-    }).drop("line_counts", "n_lines", "n_chars_in_text")
+    return counted.withColumns({"__all_lines": F.col("__lines")[0], "n_dup_lines": F.col("__lines")[1].cast("long")}).withColumns({
+        "symbol_share": share("n_symbols", "__chars"),
+        "upper_share": share("n_upper", "__chars"),
+        "dup_line_share": share("n_dup_lines", "__all_lines"),
+    }).drop("__lines", "__all_lines", "__chars")
 
 
 def _log_factorial(n: Column) -> Column:
@@ -145,7 +145,7 @@ def judged(
     ``n_dup_lines``, ``n_repeat_words``, ``symbol_share``, ``upper_share``,
     ``dup_line_share``, ``base_failed`` (under 50 words, or over half of them
     in repeated 3-word windows) and ``kept``; columns of these names are
-    replaced, others stay. ``labels`` has ``id_col`` and ``quality``, 1 for good
+    replaced, others stay, unless they begin with two underscores. ``labels`` has ``id_col`` and ``quality``, 1 for good
     and 0 for bad; null labels and ids are not used.
 
     A null text counts as empty and fails. Null strata form one stratum of
@@ -158,7 +158,7 @@ def judged(
     labelled = statistics.select(F.col(id_col).alias("label_id"), "stratum", *CUTOFFS).join(known, "label_id")
     chosen = stored(certified_cutoffs(labelled, risk, error), "cutoffs")
     by_stratum = chosen.groupBy("stratum").pivot("rule", list(CUTOFFS)).agg(F.first("cutoff")).select(
-        F.col("stratum").alias("cut_stratum"), *[F.col(rule).alias(f"cut_{rule}") for rule in CUTOFFS]
+        F.col("stratum").alias("__stratum"), *[F.col(rule).alias(f"__{rule}") for rule in CUTOFFS]
     )
     words = F.array_remove(F.split(F.coalesce(F.col(text_col), F.lit("")), WHITE), "")
     counts = let(words, lambda w: F.struct(
@@ -166,15 +166,15 @@ def judged(
         F.length(F.array_join(w, "")).cast("long").alias("chars"),
         repeated_words(w).alias("repeated"),
     ))
-    counted = with_rule_statistics(docs, text_col).withColumn("word_counts", counts).withColumns({
-        "n_words": F.col("word_counts.words"), "word_chars": F.col("word_counts.chars"),
-        "n_repeat_words": F.col("word_counts.repeated"),
-    }).drop("word_counts")
+    counted = with_rule_statistics(docs, text_col).withColumn("__words", counts).withColumns({
+        "n_words": F.col("__words.words"), "word_chars": F.col("__words.chars"),
+        "n_repeat_words": F.col("__words.repeated"),
+    }).drop("__words")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    over = [F.coalesce(F.col(rule) > F.col(f"cut_{rule}"), F.lit(False)) for rule in CUTOFFS]
+    over = [F.coalesce(F.col(rule) > F.col(f"__{rule}"), F.lit(False)) for rule in CUTOFFS]
     rejected = over[0] | over[1] | over[2]
     return (
-        counted.join(F.broadcast(by_stratum) if chosen.count() <= 100_000 else by_stratum, stratum == F.col("cut_stratum"), "left")
+        counted.join(F.broadcast(by_stratum) if chosen.count() <= 100_000 else by_stratum, stratum == F.col("__stratum"), "left")
         .withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & ~rejected)
         .drop(*by_stratum.columns)
     )

@@ -5,10 +5,11 @@ Every ``length``-byte window of a text is filed under one anchor: of the
 equal anchors, so each anchor's surroundings can be searched on their own:
 
 1. Surroundings that are equal as a whole repeat in every window.
-2. Of different ones under one anchor, one copy each is fetched. Sorting their
-   suffixes puts equal windows side by side. A window whose run in suffix order
-   has a smaller text position before or after it has an earlier match (its
-   longest previous factor reaches ``length``); a larger one, a later match.
+2. Of different ones under one anchor, one copy each is fetched and their
+   suffixes are sorted. The longest string at a position that also starts
+   earlier, its longest previous factor, starts at the previous or the next
+   smaller position in suffix order. A position whose factor reaches ``length``
+   begins a later copy. The same with larger positions finds the first copies.
 """
 
 from collections.abc import Iterator
@@ -58,6 +59,32 @@ def anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return np.concatenate(hashes), first, last
 
 
+def nearest_smaller(values: np.ndarray) -> np.ndarray:
+    """For each place the nearest one before it with a smaller value, or -1.
+
+    All places between a place and its candidate have larger values, so a
+    candidate that is too large hands on its own one.
+    """
+    found = np.arange(-1, values.size - 1)
+    open_at = np.arange(values.size)
+    while open_at.size:
+        open_at = open_at[found[open_at] >= 0]
+        open_at = open_at[values[found[open_at]] > values[open_at]]
+        found[open_at] = found[found[open_at]]
+    return found
+
+
+def has_previous_factor(positions: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Whether the longest previous factor at each position reaches the length that ``ranks`` compare.
+
+    ``positions`` are in suffix order; equal ``ranks`` mean equal strings of that length.
+    """
+    before = nearest_smaller(positions)
+    after = positions.size - 1 - nearest_smaller(positions[::-1])[::-1]
+    padded = np.append(ranks, -1)  # read at -1 and at the end, where there is no such position
+    return (padded[before] == ranks) | (padded[after] == ranks)
+
+
 def repeated_starts(parts: list[bytes], length: int, keep_first: bool) -> list[np.ndarray]:
     """Starts of the windows in each part that also start elsewhere in the parts.
 
@@ -85,8 +112,12 @@ def repeated_starts(parts: list[bytes], length: int, keep_first: bool) -> list[n
     valid = np.concatenate([np.arange(e - len(p), e - length + 1) for p, e in zip(parts, ends)])
     order = valid[np.argsort(rank[valid], kind="stable")]
     same = rank[order][1:] == rank[order][:-1]
-    found = order[np.r_[False, same]] if keep_first else order[np.r_[False, same] | np.r_[same, False]]
-    found.sort()
+    order = order[np.append(False, same) | np.append(same, False)]  # all others have shorter factors
+    ranks = rank[order]
+    repeated = has_previous_factor(order, ranks)
+    if not keep_first:
+        repeated |= has_previous_factor(-order, ranks)
+    found = np.sort(order[repeated])
     cuts = np.searchsorted(found, ends)
     return [found[a:b] - (e - len(p)) for a, b, e, p in zip(np.r_[0, cuts[:-1]], cuts, ends, parts)]
 

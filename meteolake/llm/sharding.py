@@ -68,15 +68,16 @@ def shard(
     rows may part. Existing columns with these two names are replaced. An empty
     table gives an empty table.
     """
+    others = [c for c in df.columns if c not in ("shard", "shard_bytes")]
     row = F.xxhash64(F.monotonically_increasing_id())
     address = F.shiftleft(F.shiftrightunsigned(F.xxhash64(key_col), 64 - KEY_BITS), ADDRESS_BITS - KEY_BITS).bitwiseOR(
         F.shiftrightunsigned(row, 64 - ADDRESS_BITS + KEY_BITS)
     )
-    addressed = df.drop("shard", "shard_bytes").withColumn("shard_address", address)
-    sizes = addressed.select(
-        F.col("shard_address").alias("address"), F.coalesce(F.octet_length(size_col), F.lit(0)).cast("long").alias("bytes")
-    )
-    directory = stored(shard_directory(stored(sizes, "addresses"), limit_bytes), "directory")
+    size = F.coalesce(F.octet_length(size_col), F.lit(0)).cast("long")
+    # Stored, as a second evaluation of ``df`` may deal its rows out in another order.
+    addressed = stored(df.select(F.struct(*others).alias("row"), address.alias("shard_address"), size.alias("bytes")), "addressed")
+    sizes = addressed.select(F.col("shard_address").alias("address"), "bytes")
+    directory = stored(shard_directory(sizes, limit_bytes), "directory")
     found = addressed.withColumns({"shard": F.lit(None).cast("string"), "shard_bytes": F.lit(None).cast("long")})
     for (depth,) in directory.select("depth").distinct().orderBy("depth").collect():
         leaves = directory.filter(F.col("depth") == depth).select(
@@ -87,4 +88,4 @@ def shard(
             leaves, F.shiftright("shard_address", ADDRESS_BITS - depth) == F.col("leaf_prefix"), "left"
         ).withColumns({"shard": F.coalesce("shard", bits), "shard_bytes": F.coalesce("shard_bytes", "leaf_bytes")})
         found = found.drop("leaf_prefix", "leaf_bytes")
-    return found.drop("shard_address")
+    return found.select("row.*", "shard", "shard_bytes")

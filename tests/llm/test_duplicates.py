@@ -118,7 +118,7 @@ def test_chunks_keep_first_copies_only(docs):
                 left.append(data[i:j])
             seen.add(data[i:j])
         expected[k] = None if text is None else b"".join(left).decode()
-    got = chunks.deduplicated_chunks(docs, smallest=32, mean=64, largest=512).collect()
+    got = chunks.deduplicated_chunks(docs, smallest=32, mean=64, largest=512, shortest_run=0).collect()
     assert {r.doc_id: r.text for r in got} == expected
     assert sum(r.n_removed for r in got) > 50
 

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from meteolake.llm import repeats
@@ -18,3 +19,13 @@ def test_groups_of_copies_that_share_a_passage(spark, keep_first):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: bytes(r.kept) for r in repeats.remove_repeats(docs, length=100, keep_first=keep_first).collect()}
     assert [got[k] for k in range(4)] == plain_repeats([t.encode() for t in texts], 100, keep_first)
+
+
+def test_previous_factors_come_from_the_nearest_smaller_positions():
+    rng = np.random.default_rng(1)
+    for size in (0, 1, 2, 40):
+        positions, ranks = rng.permutation(size), np.sort(rng.integers(0, 9, size))
+        smaller = [max((j for j in range(i) if positions[j] < positions[i]), default=-1) for i in range(size)]
+        assert repeats.nearest_smaller(positions).tolist() == smaller
+        earlier = [any(r == ranks[i] and p < positions[i] for p, r in zip(positions, ranks)) for i in range(size)]
+        assert repeats.has_previous_factor(positions, ranks).tolist() == earlier

@@ -157,3 +157,13 @@ def test_shards_fit_and_hold_every_row(spark):
     names = sorted(held)
     assert not any(b.startswith(a) for a, b in zip(names, names[1:]))
     assert {r.shard for r in sharding.shard(df).collect()} == {""} and sharding.shard(df.limit(0)).collect() == []
+
+
+def test_shards_of_a_hot_key_after_a_shuffle(spark):
+    hot = spark.range(6000).selectExpr("if(id % 3 = 0, id, 7) as doc_id", "repeat('x', 50) as text", "id as shard_address")
+    got = sharding.shard(hot.repartition(7), limit_bytes=4000).collect()
+    held = {}
+    for r in got:
+        held[r.shard] = held.get(r.shard, 0) + len(r.text)
+    assert len(got) == 6000 and max(held.values()) <= 4000 and all(held[r.shard] == r.shard_bytes for r in got)
+    assert sorted(r.shard_address for r in got) == list(range(6000))
