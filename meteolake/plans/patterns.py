@@ -6,7 +6,7 @@ results over the stored tables, as in :mod:`meteolake.plans.history`.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meteolake.operators import patterns, payloads
+from meteolake.operators import patterns, payloads, silver
 from meteolake.sources import tables
 
 # Distinct readings of the history; NaN measures read as NULL.
@@ -102,6 +102,11 @@ FROM b GROUP BY country
 """
 
 
+def link_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every silver reading with its entry in the list of polled places."""
+    return silver.link_places(tables.bronze(spark, tables_dir), tables.read_locations(spark, tables_dir))
+
+
 def payload_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every field found in the archived envelopes, and when it was seen."""
     return payloads.payload_fields(tables.bronze(spark, tables_dir))
