@@ -37,31 +37,40 @@ def unusual_readings(obs: DataFrame, threshold: float = 3.5) -> DataFrame:
     )
 
 
-def hourly_city_series(obs: DataFrame, max_gap: int = 24) -> DataFrame:
-    """Mean PM2.5 per city and hour, with gaps of up to ``max_gap`` hours
-    between two measured hours filled along a straight line.
-
-    Readings are reduced to hours first, so the window over a city has at most
-    one row for each hour of the history.
-    """
+def hourly_means(obs: DataFrame) -> DataFrame:
+    """Mean PM2.5 and number of readings per city and measured hour; ``_hour`` counts local hours since 1970."""
     rows = distinct_readings(obs, ["city", "processed_timestamp", "pm2_5_level"])
     micros = wall_micros("processed_timestamp")
     hour = F.floor((micros - F.pmod(micros, F.lit(HOUR_MICROS))) / HOUR_MICROS)
-    measured = (
+    return (
         rows.where(F.col("city").isNotNull() & known("pm2_5_level").isNotNull())
         .groupBy("city", hour.alias("_hour"))
         .agg(F.avg("pm2_5_level").alias("pm2_5_level"), F.count("*").alias("readings"))
     )
+
+
+def wall_hour(hours: Column) -> Column:
+    """Local hours since 1970 to the wall clock."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(hours=hours.cast("int"))
+
+
+def hourly_city_series(obs: DataFrame, max_gap: int = 24) -> DataFrame:
+    """Mean PM2.5 per city and hour, with gaps of up to ``max_gap`` hours
+    between two measured hours filled along a straight line.
+
+    Readings are reduced to hours first, so the window over a city has at most
+    one row for each hour of the history.
+    """
+    measured = hourly_means(obs)
     after = lambda c: F.lead(c).over(Window.partitionBy("city").orderBy("_hour"))
     gap = F.col("_next") - F.col("_hour")
     steps = F.when((gap > 1) & (gap <= max_gap), F.sequence(F.lit(0).cast("bigint"), gap - 1)).otherwise(F.array(F.lit(0).cast("bigint")))
     series = measured.withColumns({"_next": after("_hour"), "_level": after("pm2_5_level")}).withColumn("_step", F.explode(steps))
     filled = F.col("_step") > 0
     line = F.col("pm2_5_level") + (F.col("_level") - F.col("pm2_5_level")) * F.col("_step") / gap
-    start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return series.select(
         "city",
-        (start + F.make_dt_interval(hours=(F.col("_hour") + F.col("_step")).cast("int"))).alias("hour"),
+        wall_hour(F.col("_hour") + F.col("_step")).alias("hour"),
         F.when(filled, line).otherwise(F.col("pm2_5_level")).alias("pm2_5_level"),
         F.when(filled, F.lit(0)).otherwise(F.col("readings")).cast("bigint").alias("readings"),
         filled.alias("filled"),

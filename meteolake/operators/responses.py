@@ -11,9 +11,11 @@ costs a single shuffle.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meteolake.functions.json import accept_repeated_keys, parse_strict, path_string, usable_body
+from meteolake.functions.json import accept_repeated_keys, json_kind, parse_strict, path_string, usable_body
 from meteolake.functions.text import strip_text
 from meteolake.functions.time import LOCAL_ZONE, instant_local_time, iso_text
+from meteolake.operators.nearest import is_located, nearest
+from meteolake.sources.lake import kept
 
 ENDPOINTS = ("weather", "pollution")
 KEY = ["location_id", "run_ts"]
@@ -251,3 +253,29 @@ def country_mismatches(locations: DataFrame, listed: DataFrame, weather: DataFra
         F.coalesce("answers", F.lit(0)).cast("bigint").alias("answers"),
         F.when(F.col("expected_country").isNotNull(), F.coalesce("_differ", F.lit(0)).cast("bigint")).alias("mismatches"),
     )
+
+
+def fill_failed_pollution(chosen: DataFrame, locations: DataFrame) -> DataFrame:
+    """Air quality of the location-runs whose pollution request failed, from
+    the nearest place that was answered in the same run.
+
+    Only places with possible coordinates take part, and only answers with a
+    PM2.5 value are used. A run without such an answer leaves the values NULL.
+    """
+    located = locations.where(is_located()).select("location_id", "lat", "lon")
+    body, first = parse_strict("pollution.body"), "$.list[0]"
+    value = lambda path: F.try_variant_get("_body", first + path, "variant")
+    answered = chosen.where(F.col("weather").isNotNull() | F.col("pollution").isNotNull())
+    answers = answered.select(*KEY, F.col("pollution").isNull().alias("failed"), body.alias("_body")).select(
+        *KEY,
+        "failed",
+        F.when(json_kind(value(".components.pm2_5")) == "number", F.try_variant_get("_body", first + ".components.pm2_5", "double")).alias("pm2_5_level"),
+        F.when(F.schema_of_variant(value(".main.aqi")) == "BIGINT", F.try_variant_get("_body", first + ".main.aqi", "int")).alias("aqi"),
+    )
+    answers = kept(answers.join(located, "location_id"), "answers")
+    failed = answers.where("failed").select(*KEY, "lat", "lon")
+    donors = answers.where("pm2_5_level IS NOT NULL").withColumnRenamed("location_id", "place_id")
+    found = nearest(failed, donors, KEY, "run_ts").withColumnRenamed("place_id", "donor_id")
+    values = donors.select(F.col("place_id").alias("donor_id"), "run_ts", "aqi", "pm2_5_level")
+    filled = found.join(values, ["donor_id", "run_ts"])
+    return failed.select(*KEY).join(filled, KEY, "left").select(*KEY, "donor_id", "distance_km", "aqi", "pm2_5_level")

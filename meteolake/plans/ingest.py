@@ -173,6 +173,11 @@ def stale_locations(spark: SparkSession, tables_dir: str, min_runs: int = 3) ->
     return R.stale_locations(_chosen(spark, tables_dir), tables.read_locations(spark, tables_dir), min_runs)
 
 
+def fill_failed_pollution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where only the pollution request failed, the air quality of the nearest place answered in that run."""
+    return R.fill_failed_pollution(_chosen(spark, tables_dir), tables.read_locations(spark, tables_dir))
+
+
 def country_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The country that each place is listed under against the one its weather answers report."""
     return R.country_mismatches(
@@ -273,3 +278,19 @@ SELECT l.location_id, l.name, last.last_paired_run,
 FROM locations l LEFT JOIN last USING (location_id)
 WHERE last.last_n IS NULL OR (SELECT m FROM total) - last.last_n >= 3
 """
+
+# Compares every pair of places of a run.
+FILL_FAILED_POLLUTION_SQL = _CHOSEN_SQL + """
+, c AS (SELECT location_id, run_ts, coalesce(bool_or(usable) FILTER (WHERE endpoint = 'weather'), false) AS w,
+          arg_max(body, (fetched_at, response_id)) FILTER (WHERE endpoint = 'pollution' AND usable) AS body
+        FROM t GROUP BY location_id, run_ts),
+a AS (SELECT c.*, radians(lat) AS lat, radians(lon) AS lon, CASE WHEN json_type(body, '$.list[0].components.pm2_5') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+          THEN CAST(json_extract(body, '$.list[0].components.pm2_5') AS DOUBLE) END AS pm,
+        CASE WHEN json_type(body, '$.list[0].main.aqi') IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract(body, '$.list[0].main.aqi') AS INTEGER) END AS aqi
+      FROM c JOIN locations USING (location_id) WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180),
+p AS (SELECT f.location_id, f.run_ts, d.location_id AS donor_id, d.aqi, d.pm, round(2 * 6371 * asin(sqrt(least(1,
+        pow(sin((d.lat - f.lat) / 2), 2) + cos(f.lat) * cos(d.lat) * pow(sin((d.lon - f.lon) / 2), 2)))), 3) AS km
+      FROM a AS f LEFT JOIN a AS d ON f.run_ts = d.run_ts AND d.pm IS NOT NULL WHERE f.w AND f.body IS NULL)
+SELECT DISTINCT ON (location_id, run_ts) location_id, run_ts, donor_id, km AS distance_km, aqi, pm AS pm2_5_level
+FROM p ORDER BY location_id, run_ts, km, donor_id
+"""
