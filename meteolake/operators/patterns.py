@@ -128,3 +128,33 @@ def aqi_band_agreement(obs: DataFrame, aqi_bands: dict[int, str] | None = None)
     counts = counts.withColumn("disagreements", F.col("aqi_worse") + F.col("pm25_worse"))
     share = F.when(F.col("compared") > 0, F.col("disagreements") / F.col("compared"))
     return counts.withColumn("disagreement_share", share)
+
+
+READING_ORDER = ["processed_timestamp", "batch_id", "record_seq"]
+
+
+def band_changes(readings: DataFrame, before: DataFrame) -> DataFrame:
+    """Readings whose PM2.5 band is not that of the city's reading just before.
+
+    ``before`` has each city's last reading from before all ``readings``.
+    Readings are compared within each hour, and the first one of an hour with
+    the last one of the hour before, so no task sorts all readings of a city.
+    City and PM2.5 must be known.
+    """
+    columns = ["city", *READING_ORDER, "pm2_5_level"]
+    reading, hour = F.struct(*READING_ORDER, "pm2_5_level"), F.floor(wall_micros("processed_timestamp") / HOUR_MICROS)
+    rows = readings.select(*columns, hour.alias("_hour"))
+    within = Window.partitionBy("city", "_hour").orderBy(*READING_ORDER)
+    inside = rows.withColumn("_previous", F.lag("pm2_5_level").over(within)).select(*columns, "_previous")
+    ends = rows.groupBy("city", "_hour").agg(F.min(reading).alias("_first"), F.max(reading).alias("_last"))
+    ends = ends.select("city", "_first", "_last").unionByName(before.select("city", reading.alias("_last")), allowMissingColumns=True)
+    earlier = F.lag("_last.pm2_5_level").over(Window.partitionBy("city").orderBy("_last"))
+    across = ends.withColumn("_previous", earlier).where("_first IS NOT NULL").select("city", "_first.*", "_previous")
+    bands = F.array(*[F.lit(label) for label in BANDS])
+    compared = inside.unionByName(across).where("_previous IS NOT NULL").withColumns(
+        {"previous_band": pm25_label("_previous"), "band": pm25_label("pm2_5_level")}
+    )
+    worse = F.array_position(bands, F.col("band")) > F.array_position(bands, F.col("previous_band"))
+    return compared.where("band <> previous_band").select(
+        "record_seq", "batch_id", "city", "processed_timestamp", "pm2_5_level", "previous_band", "band", worse.alias("worse")
+    )

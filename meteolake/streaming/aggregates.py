@@ -12,14 +12,19 @@ touched batches are rebuilt whole and their per-batch partial results
 batches' partitions of a partials table. Final results merge partials, which
 are small (one row per batch and group), and are rewritten for the groups a
 trigger touched. Both follow when a late row empties a batch.
+
+``band_changes_by_city`` keeps the cleaned readings themselves, by day, and
+compares them anew from the earliest touched day on.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from meteolake.functions.time import LOCAL_ZONE
 from meteolake.operators.envelope import classify, quarantine
+from meteolake.operators.patterns import READING_ORDER, band_changes
+from meteolake.operators.readings import known
 from meteolake.operators.silver import bronze_to_silver_rows
 from meteolake.sources.lake import replace_partitions
 from meteolake.sources.tables import path_exists
@@ -219,3 +224,64 @@ def latest_by_city(spark: SparkSession, source: str, root: str, max_files_per_tr
     _run(bronze_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(process), layout.checkpoint + "/city_latest")
     latest = _read(spark, result, stored_rows).where(F.col("city").isNotNull())
     return latest.select("city", "batch_id", "record_seq", "processed_timestamp", "temperature_c", "pm2_5_level")
+
+
+_BAND_READINGS = """city string, record_seq bigint, processed_timestamp timestamp_ntz, pm2_5_level double,
+    day int, batch_id string"""
+_BAND_CHANGES = """record_seq bigint, batch_id string, city string, processed_timestamp timestamp_ntz,
+    pm2_5_level double, previous_band string, band string, worse boolean, day int"""
+
+
+def _day():
+    """Days from 1970 to a reading; one without a time comes before all others."""
+    return F.coalesce(F.unix_date(F.to_date("processed_timestamp")), F.lit(-1_000_000))
+
+
+def _last_of_days(readings: DataFrame, before: DataFrame, days: list[int]) -> DataFrame:
+    """Each city's last reading as of the end of each of ``days``, also of days on which it has none."""
+    reading = F.struct(*READING_ORDER, "pm2_5_level").alias("_last")
+    place = F.array_position(F.lit(days), F.col("day")).cast("int")
+    last = readings.groupBy("city", place.alias("_from")).agg(F.max(reading).alias("_last"))
+    last = last.unionByName(before.select("city", F.lit(0).alias("_from"), reading))
+    following = F.lead("_from", 1, len(days) + 1).over(Window.partitionBy("city").orderBy("_from"))
+    until = last.withColumns({"_from": F.greatest("_from", F.lit(1)), "_until": following}).where("_until > _from")
+    held = until.withColumn("_day", F.explode(F.sequence("_from", F.col("_until") - 1)))
+    return held.select("city", "_last.*", F.element_at(F.lit(days), F.col("_day")).alias("day"))
+
+
+def band_changes_by_city(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Each time a city's PM2.5 moved into another band, by the readings' own
+    order, however late they arrive.
+
+    After every trigger the changes in ``root/band_changes`` are rewritten
+    from the earliest day it touched on; a row that is days late corrects the
+    changes since then. What came earlier counts only by each city's last
+    reading, stored for the end of every day."""
+    layout = Layout(root)
+    readings, standing, result = f"{root}/band_readings", f"{root}/band_standing", f"{root}/band_changes"
+
+    def partitions(ids: list[str]) -> set[tuple]:
+        mine = _read(spark, readings, _BAND_READINGS).where(F.col("batch_id").isin(ids))
+        return {tuple(r) for r in mine.select("day", "batch_id").distinct().collect()}
+
+    def process(rows: DataFrame, epoch_id: int) -> None:
+        ids, cleaned = _rebuilt_batches(rows, layout, epoch_id, zone)
+        if not ids:
+            return
+        usable = cleaned.where(F.col("city").isNotNull() & known("pm2_5_level").isNotNull()).withColumn("day", _day())
+        _replace(usable.select("city", *READING_ORDER, "pm2_5_level", "day"), readings, ["day", "batch_id"], _BAND_READINGS, partitions(ids))
+        start = min((day for day, _ in partitions(ids)), default=None)
+        if start is None:
+            return
+        since = _read(spark, readings, _BAND_READINGS).where(F.col("day") >= F.lit(start))
+        days = sorted(r["day"] for r in since.select("day").distinct().collect())
+        since = since.where("city IS NOT NULL")
+        earlier = _read(spark, standing, _BAND_READINGS).where(F.col("day") < F.lit(start))
+        last_day = earlier.agg(F.max("day")).first()[0]
+        before = earlier.where((F.col("day") == F.lit(last_day)) & F.col("city").isNotNull()).checkpoint()
+        touched = {(day,) for day in days}
+        _replace(_last_of_days(since, before, days), standing, ["day"], _BAND_READINGS, touched)
+        _replace(band_changes(since, before).withColumn("day", _day()), result, ["day"], _BAND_CHANGES, touched)
+
+    _run(bronze_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(process), layout.checkpoint + "/band_changes")
+    return _read(spark, result, _BAND_CHANGES).where("city IS NOT NULL").drop("day")
