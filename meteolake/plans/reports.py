@@ -29,7 +29,7 @@ from meteolake.operators.reports import (
 )
 from meteolake.schemas import OBSERVATIONS, RANKING_COLUMNS, SILVER_COLUMNS, SUMMARY_MEASURES
 from meteolake.sources import gold, history, tables
-from meteolake.sources.lake import work_folder
+from meteolake.sources.lake import staged, work_folder
 
 
 def _empty(spark: SparkSession, columns_of: DataFrame) -> DataFrame:
@@ -313,16 +313,18 @@ def pending_batches(obs: DataFrame, load_log: DataFrame, ledger: DataFrame | Non
 def resume_loads(spark: SparkSession, tables_dir: str, history_dir: str | None = None) -> DataFrame:
     """Load every silver batch that has no successful load yet, once each.
 
-    Batches already loaded by the load log or by an earlier run of this job
-    (its ledger) are skipped, so a rerun after success loads nothing."""
+    Batches are loaded one after another, the oldest first, and each is in the
+    ledger before the next one starts. Those already loaded by the load log or
+    by an earlier run of this job (its ledger) are skipped: a run that was
+    stopped goes on where it ended, and one after success loads nothing."""
     obs = tables.observations(spark, tables_dir)
     root = history_dir or work_folder(spark, "history")
     ledger = history.read_ledger(spark, root + "/ledger")
     rows = pending_batches(obs, tables.load_log(spark, tables_dir), ledger)
-    ids = [r["batch_id"] for r in rows.select("batch_id").distinct().orderBy("batch_id").collect()]
-    if not ids:
-        return rows.limit(0)
-    history.load_batches(rows, root + "/table", root + "/ledger")
+    with staged(rows, "pending", ["batch_id"]) as pending:
+        ids = [r["batch_id"] for r in pending.select("batch_id").distinct().orderBy("batch_id").collect()]
+        for batch_id in ids:
+            history.load_batches(pending.where(F.col("batch_id") == F.lit(batch_id)), root + "/table", root + "/ledger")
     return history.read_history(spark, root + "/table").where(F.col("batch_id").isin(ids))
 
 

@@ -87,19 +87,15 @@ def clear_batches(spark: SparkSession, batch_ids: list[str], history_path: str,
 
 def _record(counts: DataFrame, ledger_path: str, rebuild: bool) -> DataFrame:
     """Add a ledger row for every batch in ``counts``, or replace its rows; returns the new ones."""
-    run_id = uuid.uuid4().hex
-    entries = counts.select(
-        "batch_id",
-        "rows",
-        F.lit("ok").alias("outcome"),
-        F.lit(datetime.now(timezone.utc)).cast("timestamp").alias("loaded_at"),
-        F.lit(run_id).alias("run_id"),
-    )
+    now, run_id = datetime.now(timezone.utc), uuid.uuid4().hex
+    # One row per loaded batch, whose ids the caller has already listed.
+    entries = [(r["batch_id"], r["rows"], "ok", now, run_id) for r in counts.collect()]
+    recorded = counts.sparkSession.createDataFrame(entries, LEDGER_SCHEMA)
     if rebuild:
-        replace_partitions(entries, ledger_path, ["batch_id"])
+        replace_partitions(recorded, ledger_path, ["batch_id"])
     else:
-        entries.coalesce(1).write.mode("append").partitionBy("batch_id").parquet(ledger_path)
-    return read_ledger(counts.sparkSession, ledger_path).where(F.col("run_id") == F.lit(run_id))
+        recorded.coalesce(1).write.mode("append").partitionBy("batch_id").parquet(ledger_path)
+    return recorded
 
 
 def append_jdbc(rows: DataFrame, url: str, table: str, properties: dict | None = None, batchsize: int = 1000) -> int:

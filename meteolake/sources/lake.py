@@ -9,7 +9,7 @@ replaces it instead of adding to it.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,13 +41,14 @@ def kept(df: DataFrame, name: str) -> DataFrame:
 
 
 @contextmanager
-def staged(df: DataFrame, name: str) -> Iterator[DataFrame]:
+def staged(df: DataFrame, name: str, partition_cols: Sequence[str] = ()) -> Iterator[DataFrame]:
     """``df`` evaluated once and kept in a work folder of its own, which is
     removed at the end. Several outputs can then be built from it, and a lost
     executor costs none of it."""
     spark = df.sparkSession
     path = work_folder(spark, name)
-    df.write.parquet(path)
+    rows = df.hint("rebalance", *partition_cols) if partition_cols else df
+    rows.write.partitionBy(*partition_cols).parquet(path)
     yield spark.read.schema(df.schema).parquet(path)
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -57,8 +57,7 @@ def _run(query_builder, checkpoint: str) -> None:
 
 def reject_counts(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per batch: bronze rows, accepted and rejected, counted as rows arrive.
-    Rejected envelopes are appended to a quarantine partitioned by batch (a
-    replayed trigger may append a row twice; it carries its record_seq)."""
+    Rejected envelopes go to a quarantine partitioned by batch and trigger."""
     layout = Layout(root)
     path = f"{root}/counts"
     stream = bronze_stream(spark, source, max_files_per_trigger)
@@ -82,13 +81,17 @@ def reject_counts(spark: SparkSession, source: str, root: str, max_files_per_tri
 
     _run(counts.writeStream.outputMode("update").foreachBatch(upsert), layout.checkpoint + "/counts")
 
-    def write_quarantine(rows: DataFrame, epoch_id: int) -> None:
-        quarantine(rows).write.mode("append").partitionBy("batch_id").json(layout.quarantine)
-
-    _run(bronze_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(write_quarantine), layout.checkpoint + "/quarantine")
+    rejects = bronze_stream(spark, source, max_files_per_trigger).writeStream
+    _run(rejects.foreachBatch(lambda rows, epoch: keep_rejected(rows, epoch, layout.quarantine)), layout.checkpoint + "/quarantine")
     return read_reject_counts(spark, root)
 
 
+def keep_rejected(rows: DataFrame, epoch_id: int, path: str) -> None:
+    """Put the rejected envelopes of one trigger into the quarantine. A
+    trigger that is replayed after a failure replaces its own rows."""
+    replace_partitions(quarantine(rows).withColumn("epoch", F.lit(epoch_id)), path, ["batch_id", "epoch"], fmt="json")
+
+
 def read_reject_counts(spark: SparkSession, root: str) -> DataFrame:
     if not path_exists(spark, f"{root}/counts"):
         return spark.createDataFrame([], "batch_id string, rows bigint, accepted bigint, rejected bigint")

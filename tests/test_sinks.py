@@ -3,12 +3,14 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from meteolake.plans import bronze as B
 from meteolake.plans import reports as R
 from meteolake.schemas import BRONZE
-from meteolake.sources import gold
+from meteolake.sources import gold, history
+from meteolake.streaming.aggregates import keep_rejected
 from tests.conftest import tables_dir
 
 
@@ -29,6 +31,35 @@ def test_resume_loads_runs_once(spark, tmp_path):
     assert R.resume_loads(spark, tables_dir("sf0.01"), history_dir).count() == 0
 
 
+def test_a_stopped_resume_goes_on_in_order(spark, tmp_path, monkeypatch):
+    history_dir, load, loaded = str(tmp_path / "history"), history.load_batches, []
+
+    def stops_after_two(rows, *paths):
+        if len(loaded) == 2:
+            raise RuntimeError("stopped")
+        loaded.extend(r["batch_id"] for r in load(rows, *paths).collect())
+
+    wanted = [r["batch_id"] for r in R.resume_loads(spark, tables_dir("sf0.01")).select("batch_id").distinct().orderBy("batch_id").collect()]
+    monkeypatch.setattr(history, "load_batches", stops_after_two)
+    with pytest.raises(RuntimeError, match="stopped"):
+        R.resume_loads(spark, tables_dir("sf0.01"), history_dir)
+    assert [r["batch_id"] for r in history.read_ledger(spark, history_dir + "/ledger").orderBy("loaded_at").collect()] == wanted[:2]
+    monkeypatch.undo()
+    rest = R.resume_loads(spark, tables_dir("sf0.01"), history_dir)
+    assert {r["batch_id"] for r in rest.select("batch_id").distinct().collect()} == set(wanted[2:])
+    ledger = [r["batch_id"] for r in history.read_ledger(spark, history_dir + "/ledger").orderBy("loaded_at").collect()]
+    assert ledger == wanted and len(wanted) > 2
+
+
+def test_a_replayed_trigger_rejects_nothing_twice(spark, tmp_path):
+    rows, path = B.latest_batch(spark, tables_dir("sf0.01")), str(tmp_path / "quarantine")
+    for epoch in (0, 0, 1):
+        keep_rejected(rows.where(F.col("record_seq") % 2 == epoch), epoch, path)
+    kept = [r["record_seq"] for r in spark.read.json(path).collect()]
+    rejected = B.reject_malformed(spark, tables_dir("sf0.01")).where("NOT accepted").join(rows.select("record_seq"), "record_seq")
+    assert sorted(kept) == sorted(r["record_seq"] for r in rejected.collect()) != []
+
+
 def test_merge_history_is_idempotent(spark, tmp_path):
     path = str(tmp_path / "merged")
     n = R.merge_history(spark, tables_dir("odd"), path).count()
