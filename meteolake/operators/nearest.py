@@ -66,7 +66,7 @@ def _closest_cubes(found: DataFrame, spots: DataFrame, level: int, key: list[str
     bounded = found.join(boxes, [group, "_cube"]).withColumns({"_near": at_least, "_far": at_most})
     best = F.min("_far").over(Window.partitionBy(*key))
     bounded = bounded.withColumn("_best", best).where(F.col("_near") <= F.col("_best") + SLACK)
-    return bounded.select(*key, *{group, "lat", "lon"}.difference(key), *AXES, F.col("_inner").alias("_cube"))
+    return bounded.select(*dict.fromkeys([*key, group, "lat", "lon", *AXES]), F.col("_inner").alias("_cube"))
 
 
 def nearest(rows: DataFrame, places: DataFrame, key: list[str], group: str) -> DataFrame:
