@@ -1,5 +1,7 @@
 """Furniture marks and host templates. All pages are made up."""
 
+import json
+
 import pytest
 
 from meteolake.llm import web_pages
@@ -43,5 +45,13 @@ def test_long_pages_in_another_order_are_matched_quickly():
     assert len(web_pages.leaves(web_pages.common(a, b))) == 10_000
 
 
+@pytest.mark.parametrize("parts", [3, 300])
+def test_parts_that_share_only_some_texts_in_order_are_matched_on_short_and_long_pages(parts):
+    page = "".join(f"<h2>Title {k}</h2><p>Price {k}<p>Terms {k}" for k in range(parts))
+    other = "".join(f"<h2>Title {k}</h2><p>Terms {k}<p>Price {k}" for k in range(parts))
+    template = json.dumps(web_pages.tree(web_pages.blocks(other))[1])
+    assert web_pages.main_text(page, template).split("\n") == [f"Terms {k}" for k in range(parts)]
+
+
 def test_no_pages(spark):
     assert web_pages.extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
