@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -48,6 +49,16 @@ def test_dropout_varies_with_the_seed_and_decodes(spark, model, monkeypatch):
     assert cut(model, texts[:1], dropout=0.3, seed=1) == side_by_side
 
 
+def test_large_batches_are_encoded_and_decoded_in_bounded_parts(monkeypatch):
+    monkeypatch.setattr(pieces, "AT_ONCE", 10)
+    texts = ["abcd", None, "efgh", "", "ééé", "x" * 50, "y", None]
+    batch = pa.RecordBatch.from_pydict({"n": range(8), "text": texts, "ids": [None if t is None else list(t.encode()) for t in texts]})
+    for source in (1, 2):
+        parts = list(pieces._parts(batch, source))
+        assert [part.num_rows for part in parts] == [4, 1, 1, 2]
+        assert pa.Table.from_batches(parts).to_pydict() == batch.to_pydict()
+
+
 @pytest.mark.parametrize("block_bytes", [40, 2_000_000])
 def test_benchmark_windows_equal_brute_force(spark, block_bytes):
     rng = random.Random(4)
