@@ -52,19 +52,15 @@ def read_bronze_arrays(spark: SparkSession, path: str, pattern: str = "*.json")
     accept_repeated_keys(spark)
     one_value = F.json_array_length(F.concat(F.lit("["), "value", F.lit(",0]"))) == 2
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    # An outer explode reads each file once for both kinds; a filter on the array would parse it again.
     parsed = files.withColumn("_arr", F.when(one_value, F.from_json("value", "array<variant>", strict)))
-    good = parsed.where(F.col("_arr").isNotNull()).select(
-        "file_name", F.posexplode("_arr").alias("record_seq", "_elem")
-    )
-    rows = good.select(
+    marked = parsed.select("file_name", "_arr", F.when(F.col("_arr").isNull(), F.col("value")).alias("_broken"))
+    elements = marked.select("file_name", "_broken", F.posexplode_outer("_arr").alias("record_seq", "_elem"))
+    return elements.where("record_seq IS NOT NULL OR _broken IS NOT NULL").select(
         F.col("record_seq").cast("bigint").alias("record_seq"),
         "file_name",
-        F.to_json(F.col("_elem")).alias("raw"),
-    )
-    broken = parsed.where(F.col("_arr").isNull()).select(
-        F.lit(None).cast("bigint").alias("record_seq"), "file_name", F.col("value").alias("raw")
+        F.coalesce("_broken", F.to_json("_elem")).alias("raw"),
     )
-    return rows.unionByName(broken)
 
 
 def newest_file(spark: SparkSession, path: str, pattern: str = "*.json"):

@@ -26,6 +26,14 @@ def test_read_arrays_keeps_order_nulls_and_bad_files(spark, tmp_path):
     assert len(bad) == 1 and bad[0]["file_name"].endswith("130000.json")
 
 
+def test_each_file_is_read_once_and_an_empty_array_has_no_rows(spark, tmp_path):
+    for name, text in [("a.json", "[]"), ("b.json", "[null, 1]"), ("c.json", "{}")]:
+        (tmp_path / name).write_text(text)
+    rows = read_bronze_arrays(spark, str(tmp_path))
+    assert sorted(map(tuple, rows.collect()), key=str) == [(0, "b.json", "null"), (1, "b.json", "1"), (None, "c.json", "{}")]
+    assert rows._jdf.queryExecution().executedPlan().toString().count("FileScan text") == 1
+
+
 def test_newest_file(spark, tmp_path):
     assert newest_file(spark, str(tmp_path / "absent")) is None
     older = tmp_path / "a.json"
