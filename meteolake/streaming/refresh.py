@@ -53,11 +53,14 @@ def bronze_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
 def archive_epoch(rows: DataFrame, layout: Layout, epoch_id: int) -> None:
     """Append a micro-batch's rows to the archive, one folder per batch id.
 
-    The folders stay bounded by the number of batches (hours). An epoch
+    The folders stay bounded by the number of batches (hours), and rows are
+    brought together by batch first, so the files don't multiply with the
+    number of tasks that read the micro-batch. An epoch
     replayed after a failure appends its rows again; readers drop those
     repeats by ``record_seq``, which is unique per bronze row.
     """
-    rows.select(*BRONZE.fieldNames()).write.mode("append").options(**JSON_OPTIONS).partitionBy("batch_id").json(layout.archive)
+    together = rows.select(*BRONZE.fieldNames()).hint("rebalance", "batch_id")
+    together.write.mode("append").options(**JSON_OPTIONS).partitionBy("batch_id").json(layout.archive)
 
 
 def archived_batches(spark: SparkSession, layout: Layout, batch_ids) -> DataFrame:

@@ -10,7 +10,7 @@ from meteolake.schemas import BRONZE
 from meteolake.sources import gold, history, tables
 from meteolake.sources import silver as silver_io
 from meteolake.streaming import aggregates
-from meteolake.streaming.refresh import Layout, process_micro_batch, run_refresh
+from meteolake.streaming.refresh import Layout, archive_epoch, process_micro_batch, run_refresh
 from tests.conftest import tables_dir
 
 
@@ -32,6 +32,13 @@ def test_replayed_and_late_micro_batches(spark, tmp_path):
     assert spark.read.csv(layout.summary, header=True).count() > 0
 
 
+def test_archived_files_do_not_multiply_with_tasks(spark, tmp_path):
+    rows = spark.range(400).selectExpr("id AS record_seq", "concat('2026010', 1 + id % 4, 'T000000Z') AS batch_id", "'f' AS file_name",
+                                       "timestamp '2026-01-09 00:00:00' AS arrived_at", "'{}' AS raw").repartition(20)
+    archive_epoch(rows, Layout(str(tmp_path)), 0)
+    assert len(list(tmp_path.glob("bronze/batch_id=*/*.json"))) == 4
+
+
 def _arrivals(spark, folder):
     """Made-up bronze: one rejected row lands first, then two hours of one
     city, then a late first copy of the second hour's reading with an
