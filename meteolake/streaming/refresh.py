@@ -22,7 +22,7 @@ from meteolake.schemas import BRONZE, SILVER_COLUMNS, SILVER_WITH_KEYS
 from meteolake.sources import gold, history
 from meteolake.sources import silver as silver_io
 from meteolake.sources.bronze import JSON_OPTIONS
-from meteolake.sources.lake import replace_partitions
+from meteolake.sources.lake import replace_partitions, staged
 from meteolake.sources.tables import path_exists
 
 
@@ -98,11 +98,11 @@ def touched_batch_ids(rows: DataFrame) -> list:
 def rebuild_silver(bronze: DataFrame, layout: Layout, zone: str = LOCAL_ZONE) -> DataFrame:
     """Clean ``bronze`` and replace its batches' silver and quarantine
     partitions. Returns the cleaned rows, kept until the next micro-batch."""
-    split = split_bronze(bronze, zone)
-    silver_from_flat(split.where(F.col("accepted")), zone).write.mode("overwrite").parquet(layout.cleaned)
+    with staged(split_bronze(bronze, zone), "flattened") as split:
+        silver_from_flat(split.where(F.col("accepted")), zone).write.mode("overwrite").parquet(layout.cleaned)
+        replace_partitions(quarantine_from_split(split), layout.quarantine, ["batch_id"], fmt="json")
     cleaned = bronze.sparkSession.read.schema(SILVER_WITH_KEYS).parquet(layout.cleaned)
     silver_io.write_silver(cleaned, layout.silver)
-    replace_partitions(quarantine_from_split(split), layout.quarantine, ["batch_id"], fmt="json")
     return cleaned
 
 

@@ -10,7 +10,7 @@ from meteolake.schemas import BRONZE
 from meteolake.sources import gold, history, tables
 from meteolake.sources import silver as silver_io
 from meteolake.streaming import aggregates
-from meteolake.streaming.refresh import Layout, archive_epoch, process_micro_batch, run_refresh
+from meteolake.streaming.refresh import Layout, archive_epoch, process_micro_batch, rebuild_silver, run_refresh
 from tests.conftest import tables_dir
 
 
@@ -39,6 +39,19 @@ def test_archived_files_do_not_multiply_with_tasks(spark, tmp_path):
     assert len(list(tmp_path.glob("bronze/batch_id=*/*.json"))) == 4
 
 
+def test_a_rebuild_evaluates_its_rows_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def look(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    bronze = tables.bronze(spark, tables_dir("sf0.001")).select(*BRONZE.fieldNames()).limit(50).localCheckpoint()
+    rebuild_silver(bronze.mapInArrow(look, bronze.schema), Layout(str(tmp_path)))
+    assert seen.value == bronze.count()
+
+
 def _arrivals(spark, folder):
     """Made-up bronze: one rejected row lands first, then two hours of one
     city, then a late first copy of the second hour's reading with an
