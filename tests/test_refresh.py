@@ -32,10 +32,16 @@ def test_replayed_and_late_micro_batches(spark, tmp_path):
     assert spark.read.csv(layout.summary, header=True).count() > 0
 
 
+def _empty_envelopes(spark, count):
+    """Made-up bronze rows of four batches."""
+    return spark.range(count).selectExpr(
+        "id AS record_seq", "concat('2026010', 1 + id % 4, 'T000000Z') AS batch_id", "'f' AS file_name",
+        "timestamp '2026-01-09 00:00:00' AS arrived_at", "'{}' AS raw",
+    ).select(*BRONZE.fieldNames())
+
+
 def test_archived_files_do_not_multiply_with_tasks(spark, tmp_path):
-    rows = spark.range(400).selectExpr("id AS record_seq", "concat('2026010', 1 + id % 4, 'T000000Z') AS batch_id", "'f' AS file_name",
-                                       "timestamp '2026-01-09 00:00:00' AS arrived_at", "'{}' AS raw").repartition(20)
-    archive_epoch(rows, Layout(str(tmp_path)), 0)
+    archive_epoch(_empty_envelopes(spark, 400).repartition(20), Layout(str(tmp_path)), 0)
     assert len(list(tmp_path.glob("bronze/batch_id=*/*.json"))) == 4
 
 
@@ -47,9 +53,9 @@ def test_a_rebuild_evaluates_its_rows_once(spark, tmp_path):
             seen.add(batch.num_rows)
             yield batch
 
-    bronze = tables.bronze(spark, tables_dir("sf0.001")).select(*BRONZE.fieldNames()).limit(50).localCheckpoint()
-    rebuild_silver(bronze.mapInArrow(look, bronze.schema), Layout(str(tmp_path)))
-    assert seen.value == bronze.count()
+    rows = _empty_envelopes(spark, 50)
+    rebuild_silver(rows.mapInArrow(look, rows.schema), Layout(str(tmp_path)))
+    assert seen.value == 50
 
 
 def _arrivals(spark, folder):
