@@ -1,6 +1,7 @@
 """Groups of copies that share a passage. All texts are made up."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -29,3 +30,25 @@ def test_previous_factors_come_from_the_nearest_smaller_positions():
         assert repeats.nearest_smaller(positions).tolist() == smaller
         earlier = [any(r == ranks[i] and p < positions[i] for p, r in zip(positions, ranks)) for i in range(size)]
         assert repeats.has_previous_factor(positions, ranks).tolist() == earlier
+
+
+def test_texts_are_shuffled_once(spark, tmp_path):
+    rng = random.Random(8)
+    letters = lambda n: "".join(chr(rng.randrange(0x4E00, 0x9FFF)) for _ in range(n))
+    passage = letters(200)
+    texts = [letters(10_000) + passage + letters(10_000) for _ in range(100)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    shuffled = lambda: {f: f.stat().st_size for d in folders for f in Path(str(d)).rglob("shuffle_*.data")}
+    before, joins = shuffled(), "spark.sql.autoBroadcastJoinThreshold"
+    broadcast = spark.conf.get(joins)
+    spark.conf.set(joins, "-1")  # as with tables too large to broadcast
+    try:
+        removed = repeats.remove_repeats(docs, length=400).select("n_removed").collect()
+    finally:
+        spark.conf.set(joins, broadcast)
+    removed = sorted(r.n_removed for r in removed)
+    assert removed[0] == 0 and 600 <= removed[1] <= removed[-1] < 610  # by chance, bytes beside the passage are equal, too
+    written = sum(size for file, size in shuffled().items() if file not in before)
+    assert written < 1.5 * sum(len(t.encode()) for t in texts)
