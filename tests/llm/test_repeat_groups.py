@@ -1,12 +1,13 @@
 """Groups of copies that share a passage. All texts are made up."""
 
+import hashlib
 import random
 from pathlib import Path
 
 import numpy as np
 import pytest
 
-from meteolake.llm import repeats
+from meteolake.llm import queries, repeats
 from tests.llm.test_duplicates import plain_repeats
 
 
@@ -52,3 +53,16 @@ def test_texts_are_shuffled_once(spark, tmp_path):
     assert removed[0] == 0 and 600 <= removed[1] <= removed[-1] < 610  # by chance, bytes beside the passage are equal, too
     written = sum(size for file, size in shuffled().items() if file not in before)
     assert written < 1.5 * sum(len(t.encode()) for t in texts)
+
+
+def test_the_remaining_text_is_returned(spark, tmp_path):
+    rng = random.Random(9)
+    letters = lambda n: "".join(rng.choices("abcdefghij ", k=n))
+    passage, alone = letters(450), letters(900) + "é"
+    # The second bytes of é and ĩ are equal, so the repeated string begins within these characters.
+    texts = [f"one é{passage}", f"two ĩ{passage}", alone, None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r.doc_id: r for r in queries.repeated_bytes(spark, str(tmp_path)).collect()}
+    assert [rows[k].text for k in range(4)] == ["one \ufffd", "two \ufffd", alone, ""]
+    assert [rows[k].n_removed for k in range(4)] == [451, 451, 0, 0]
+    assert rows[0].kept_sha256 == hashlib.sha256(b"one \xc3").hexdigest()
